@@ -2,7 +2,8 @@
 
 The reference statements are written independently of the Spark plans (the
 mart, for instance, as the literal sales-to-quotes join) and run in DuckDB
-over the same tables.
+over the same tables: a regular scale and a copy with NULLs, repeated rows
+and repeated keys.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ RATE_QUERIES = {"product_irr", "scenario_irr", "display_irr", "product_irr_true_
                 "scenario_irr_category_summary", "product_detail_panels"}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMED)
-def test_query_matches_reference_sql(spark, sf001, name):
-    df = getattr(queries, name)(spark, sf001)
-    cols, expected = duckdb_rows(REFERENCE[name], sf001)
+def test_query_matches_reference_sql(spark, data_root, folder, name):
+    tables_dir = f"{data_root}/{folder}"
+    df = getattr(queries, name)(spark, tables_dir)
+    cols, expected = duckdb_rows(REFERENCE[name], tables_dir)
     assert df.columns == cols
     actual = [tuple(r) for r in df.collect()]
     tol = 1e-6 if name in RATE_QUERIES else 1e-9
