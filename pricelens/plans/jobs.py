@@ -102,9 +102,14 @@ def mart_build(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.parquet(layout.mart)
 
 
+def stored_mart(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The whole stored mart."""
+    return spark.read.parquet(layout.mart)
+
+
 def mart_quality_tests(spark: SparkSession, layout: Layout) -> DataFrame:
     """The five column rules of the mart, run on the stored mart; all rules reported."""
-    return quality_report(spark.read.parquet(layout.mart))
+    return quality_report(stored_mart(spark, layout))
 
 
 def pricing_model_run(spark: SparkSession, layout: Layout, expect_source: str | None = None) -> DataFrame:
@@ -143,7 +148,7 @@ def load_served_table(
 ) -> DataFrame:
     """The served table: the stored mart with saved suggested prices attached when
     the file exists, then the selections (default: non-null category and demand)."""
-    mart = spark.read.parquet(layout.mart)
+    mart = stored_mart(spark, layout)
     recs = optional_scan(spark, layout.recommendations, schemas.RECOMMENDATIONS)
     return served_table(mart, recs, categories, demand_range)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import catalog, marts, quality, returns, rollups, scoring, serving
 from pricelens.plans import jobs
-from pricelens.session import fresh_dir
+from pricelens.session import fresh_dir, materialize
 from pricelens.sources.files import csv_scan, csv_sink
 from pricelens.sources.layout import Layout
 from pricelens.sources.tables import read_source, read_tables
@@ -23,8 +23,13 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.pricing_mart(read_tables(spark, data_dir))
 
 
+def _shared_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart stored once, for plans that read it in several branches."""
+    return materialize(_mart(spark, data_dir), "mart")
+
+
 def _suggestions_attached(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = _mart(spark, data_dir)
+    mart = _shared_mart(spark, data_dir)
     return serving.attach_suggestions(mart, scoring.recommend_price(mart))
 
 
@@ -145,48 +150,50 @@ def unsold_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggested_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A guarded suggested price for every mart row."""
-    return scoring.recommend_price(_mart(spark, data_dir))
+    return scoring.recommend_price(_shared_mart(spark, data_dir))
 
 
 def recommendations_true_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested prices scored from true product metrics."""
-    return scoring.recommend_price(marts.product_metrics(read_tables(spark, data_dir)))
+    metrics = materialize(marts.product_metrics(read_tables(spark, data_dir)), "product_metrics")
+    return scoring.recommend_price(metrics)
 
 
 def quote_grain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested prices per product and quote, scored on quote-grain rows."""
-    return scoring.recommend_price(marts.quote_comparison(read_tables(spark, data_dir)))
+    rows = materialize(marts.quote_comparison(read_tables(spark, data_dir)), "quote_comparison")
+    return scoring.recommend_price(rows)
 
 
 def collapsed_quote_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested prices scored after collapsing quote-grain rows per product."""
     collapsed = marts.collapse_quotes(marts.quote_comparison(read_tables(spark, data_dir)))
-    return scoring.recommend_price(collapsed)
+    return scoring.recommend_price(materialize(collapsed, "collapsed_quotes"))
 
 
 def category_avg_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart row with its category's mean demand."""
-    return scoring.category_avg_demand(_mart(spark, data_dir))
+    return scoring.category_avg_demand(_shared_mart(spark, data_dir))
 
 
 def price_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intermediate value of the price rule per mart row."""
-    return scoring.price_components(_mart(spark, data_dir))
+    return scoring.price_components(_shared_mart(spark, data_dir))
 
 
 def guardrail_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart rows whose floor lies above the cap."""
-    return scoring.guardrail_conflicts(_mart(spark, data_dir))
+    return scoring.guardrail_conflicts(_shared_mart(spark, data_dir))
 
 
 def guardrail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: capped, floored, inside and unscored rows."""
-    return scoring.guardrail_summary(_mart(spark, data_dir))
+    return scoring.guardrail_summary(_shared_mart(spark, data_dir))
 
 
 def category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: mean current and suggested prices and the mean change."""
-    return scoring.category_price_summary(scoring.recommend_price(_mart(spark, data_dir)))
+    return scoring.category_price_summary(scoring.recommend_price(_shared_mart(spark, data_dir)))
 
 
 def competitor_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:

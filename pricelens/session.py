@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,3 +63,18 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the work root, unique per call."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` once under the work root and return it read back.
+
+    Used where a product-grain table feeds several branches of one plan (its
+    rows and its category means, or a mart and the prices scored from it):
+    each branch prunes columns differently, so Spark would otherwise aggregate
+    the sale lines once per branch. Reading the stored copy also cuts the
+    lineage, so a lost executor recomputes from the stored table.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
