@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.display import format_price
+from pricelens.functions import returns as R
+from pricelens.functions.display import format_percent, format_price
 
 SUMMARY_COLUMNS = ["product_id", "category", "total_demand", "avg_price", "competitor_price", "revenue"]
 
@@ -151,9 +152,6 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
 def product_detail_panels(df: DataFrame) -> DataFrame:
     """The product panel of every served product at once: the headline row's
     summary, its suggested price and return, and their display texts."""
-    from pricelens.functions import returns as R
-    from pricelens.functions.display import format_percent
-
     head = headline_rows(df).select(*SUMMARY_COLUMNS, "suggested_price")
     with_rate = R.with_irr(head, R.projected_flows(F.col("revenue")))
     return with_rate.select(

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens import schemas
 from pricelens.operators import catalog, marts, quality, returns, rollups, scoring, serving
 from pricelens.plans import jobs
 from pricelens.session import fresh_dir, materialize
 from pricelens.sources.files import csv_scan, csv_sink
 from pricelens.sources.layout import Layout
 from pricelens.sources.tables import read_source, read_tables
-from pricelens import schemas
+from pricelens.streaming.marts import MART, METRICS, IncrementalMart, IncrementalQuoteMeans, read_stream
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,8 +404,6 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_mart(spark: SparkSession, data_dir: str, kind: str, rescore: bool = False, check_quality: bool = False):
-    from pricelens.streaming.marts import IncrementalMart, read_stream
-
     tables = read_tables(spark, data_dir)
     mart = IncrementalMart(fresh_dir(spark, f"stream-{kind}"), kind, rescore, check_quality)
     lines = read_stream(spark, f"{data_dir}/transaction_lines.parquet", "transaction_lines")
@@ -414,36 +413,26 @@ def _stream_mart(spark: SparkSession, data_dir: str, kind: str, rescore: bool =
 
 def streaming_pricing_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pricing mart maintained from streamed sale lines."""
-    from pricelens.streaming.marts import MART
-
     return _stream_mart(spark, data_dir, MART).current(spark)
 
 
 def streaming_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """True product metrics maintained from streamed sale lines."""
-    from pricelens.streaming.marts import METRICS
-
     return _stream_mart(spark, data_dir, METRICS).current(spark)
 
 
 def streaming_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested prices rescored after every batch of streamed sale lines."""
-    from pricelens.streaming.marts import MART
-
     return _stream_mart(spark, data_dir, MART, rescore=True).current_recommendations(spark)
 
 
 def streaming_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's five rules evaluated after every batch of streamed sale lines."""
-    from pricelens.streaming.marts import MART
-
     return _stream_mart(spark, data_dir, MART, check_quality=True).current_quality(spark)
 
 
 def streaming_quote_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competitor means maintained from streamed quotes."""
-    from pricelens.streaming.marts import IncrementalQuoteMeans, read_stream
-
     means = IncrementalQuoteMeans(fresh_dir(spark, "stream-quotes"))
     quotes = read_stream(spark, f"{data_dir}/competitor_quotes.parquet", "competitor_quotes")
     means.start(quotes).awaitTermination()
