@@ -79,3 +79,25 @@ def catalog_coverage(tables: PricingTables) -> DataFrame:
         F.count_if(orphan & F.col("product_id").isNotNull()).alias("orphan_sale_ids"),
         F.coalesce(F.sum(F.when(orphan, F.col("lines"))), F.lit(0)).cast("bigint").alias("orphan_sale_lines"),
     )
+
+
+def competitor_company_summary(tables: PricingTables) -> DataFrame:
+    """Per competing retailer (names as exact strings, NULL a group of its own):
+    quote rows, distinct quoted products, mean quote, and the mean ratio of its
+    quotes to our own mean selling price of the product.
+
+    The ratio covers quotes with a price whose product has a known, non-zero
+    mean sale price; our prices are reduced to product grain before the join.
+    """
+    own = sales_totals(tables.transactions).select("product_id", F.col("avg_price").alias("own_price"))
+    quotes = tables.competitors.join(own, "product_id", "left")
+    ratio = F.when(
+        F.col("price").isNotNull() & F.col("own_price").isNotNull() & (F.col("own_price") != 0),
+        F.col("price") / F.col("own_price"),
+    )
+    return quotes.groupBy("competitor_name").agg(
+        F.count(F.lit(1)).alias("quote_rows"),
+        F.count_distinct("product_id").alias("quoted_products"),
+        F.avg("price").alias("mean_quote_price"),
+        F.avg(ratio).alias("mean_price_ratio"),
+    )

@@ -191,3 +191,23 @@ def sales_catalog_join(tables: PricingTables) -> DataFrame:
         "product_id",
         "inner",
     ).select(*tx.columns, "product_name", "category", "list_price")
+
+
+def category_sales_summary(tables: PricingTables) -> DataFrame:
+    """Per catalog category: sold products, true demand and revenue, and the
+    category's share of all true revenue.
+
+    Counted over distinct sold ``(product_id, category)`` pairs, so a repeated
+    catalog row does not count twice, while a product listed under two
+    categories counts in both. The grand total is a scalar subquery, computed
+    once and read by every row.
+    """
+    groups = mart_groups(tables)
+    per_category = groups.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("true_demand").alias("true_demand"),
+        F.sum("true_revenue").alias("true_revenue"),
+    )
+    total = groups.agg(F.sum("true_revenue")).scalar()
+    share = F.when(total != 0, F.col("true_revenue") / total)
+    return per_category.select("category", "products", "true_demand", "true_revenue", share.alias("revenue_share"))

@@ -437,3 +437,16 @@ def streaming_quote_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = read_stream(spark, f"{data_dir}/competitor_quotes.parquet", "competitor_quotes")
     means.start(quotes).awaitTermination()
     return means.current(spark)
+
+
+# Monitoring
+
+
+def category_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True demand, revenue and revenue share per catalog category."""
+    return marts.category_sales_summary(read_tables(spark, data_dir))
+
+
+def competitor_company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote counts and price level relative to ours per competing retailer."""
+    return catalog.competitor_company_summary(read_tables(spark, data_dir))

@@ -17,6 +17,7 @@ IN_MEMORY = [
     "check_not_null", "product_metrics_quality", "catalog_coverage", "catalog_duplicate_keys",
     "suggested_prices", "guardrail_summary", "top_demand", "top_demand_by_category",
     "product_detail_panels", "scenario_irr", "scenario_schedule_grid", "unsold_catalog_products",
+    "category_sales_summary", "competitor_company_summary",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
