@@ -8,7 +8,6 @@ local-mode session without the setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,8 +54,13 @@ def work_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="pricelens-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set(CHECKPOINT_CONF, root)
+    except Exception:
+        # Some deployments reject runtime changes to core settings; the
+        # context's checkpoint folder set above already records the choice.
+        pass
     return root
 
 

@@ -1,13 +1,13 @@
 """Shared fixtures: one local Spark session and the test table folders.
 
 The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
-``TEST_DATA_DIR`` environment variable.
+``TEST_DATA_DIR`` environment variable. Stored outputs go to the session's
+``spark.checkpoint.dir``, or to a temporary folder when it is unset.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,14 +15,12 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="pricelens-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("pricelens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", work)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
