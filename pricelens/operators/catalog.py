@@ -17,9 +17,8 @@ from pricelens.sources.tables import PricingTables
 def catalog_duplicate_keys(products: DataFrame) -> DataFrame:
     """Catalog ids listed more than once, with how many rows, distinct non-null
     categories and distinct whole rows (NULLs equal to each other) they have."""
-    # One hash partitioning by id serves both groupings, so the catalog is shuffled once.
-    by_id = products.repartition("product_id")
-    distinct_rows = by_id.groupBy(*products.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Exact copies are combined on the map side first, however many there are.
+    distinct_rows = products.groupBy(*products.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         distinct_rows.groupBy("product_id")
         .agg(

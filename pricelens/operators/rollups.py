@@ -71,15 +71,11 @@ def competitor_avg_price(competitors: DataFrame) -> DataFrame:
 def catalog_groups(products: DataFrame) -> DataFrame:
     """Per ``(product_id, category)`` of the catalog: ``catalog_rows``, its number of rows.
 
-    The catalog is hash-partitioned by product id before grouping: that
-    partitioning also serves the grouping by id and category, and it is the
-    one every join on product id needs, so a join that cannot be broadcast
-    reuses it instead of shuffling the groups a second time. Catalog ids are
-    rarely repeated, so a map-side combine would save little.
+    Grouped with a map-side combine before the shuffle, so even an id listed
+    on a large share of all catalog rows costs one row per task.
     """
     return (
         products.where(F.col("product_id").isNotNull())
-        .repartition("product_id")
         .groupBy("product_id", "category")
         .agg(F.count(F.lit(1)).alias("catalog_rows"))
     )
