@@ -32,6 +32,23 @@ def _fanout(catalog_rows: Column, quote_rows: Column) -> Column:
     return catalog_rows * F.greatest(F.coalesce(quote_rows, F.lit(0).cast("bigint")), F.lit(1).cast("bigint"))
 
 
+def left_join_in_parts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left LEFT JOIN right USING (key)``, written as an inner join plus the
+    left rows without a match (right columns NULL).
+
+    An outer join lets adaptive execution split only its preserved side; the
+    inner join can be split on either side, and the unmatched rows come from
+    an anti join against the distinct keys of ``right``, which are combined on
+    the map side. So a key repeated on a large share of ``right``'s rows
+    is spread over many tasks.
+    """
+    matched = left.join(right, key, "inner")
+    keys = right.where(F.col(key).isNotNull()).select(key).distinct()
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    unmatched = left.join(keys, key, "left_anti").select(*left.columns, *missing)
+    return matched.unionByName(unmatched)
+
+
 def mart_groups(tables: PricingTables) -> DataFrame:
     """One row per sold catalog ``(product_id, category)`` with the true sale
     totals (``sale_lines, true_demand, avg_price, true_revenue``), the catalog
@@ -118,7 +135,7 @@ def product_metrics(tables: PricingTables) -> DataFrame:
     )
     catalog = tables.products.select("product_id", "category", "list_price")
     return (
-        sales.join(catalog, "product_id", "left")
+        left_join_in_parts(sales, catalog, "product_id")
         .join(competitor_avg_price(tables.competitors), "product_id", "left")
         .select(
             "product_id",
@@ -139,20 +156,14 @@ def quote_comparison(tables: PricingTables) -> DataFrame:
     ``competitor_price`` the quote's own price; an unquoted product keeps one
     row per catalog row with a NULL quote. Sums are never multiplied.
 
-    Written as an inner join plus an anti join instead of a left join, so the
+    The quotes are attached in parts (see :func:`left_join_in_parts`), so the
     product-grain side can be broadcast and a product with very many quotes
     can be split across tasks by adaptive execution.
     """
     sales = sales_totals(tables.transactions).drop("sale_lines")
     sold = sales.join(tables.products.select("product_id", "category"), "product_id", "inner")
-    quotes = tables.competitors.where(F.col("product_id").isNotNull()).select(
-        "product_id", F.col("price").alias("competitor_price")
-    )
-    quoted = sold.join(quotes, "product_id", "inner")
-    unquoted = sold.join(quote_stats(tables.competitors).select("product_id"), "product_id", "left_anti").withColumn(
-        "competitor_price", F.lit(None).cast("double")
-    )
-    return quoted.select(*MART_COLUMNS).unionByName(unquoted.select(*MART_COLUMNS))
+    quotes = tables.competitors.select("product_id", F.col("price").alias("competitor_price"))
+    return left_join_in_parts(sold, quotes, "product_id").select(*MART_COLUMNS)
 
 
 def collapse_quotes(df: DataFrame) -> DataFrame:
