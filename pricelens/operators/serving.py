@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import returns as R
 from pricelens.functions.display import format_percent, format_price
+from pricelens.operators.marts import left_join_in_parts
 
 SUMMARY_COLUMNS = ["product_id", "category", "total_demand", "avg_price", "competitor_price", "revenue"]
 
@@ -29,7 +30,7 @@ def attach_suggestions(mart: DataFrame, recommendations: DataFrame | None) -> Da
     if recommendations is None:
         return mart
     recs = recommendations.select("product_id", "suggested_price")
-    return mart.join(recs, "product_id", "left").select(*mart.columns, "suggested_price")
+    return left_join_in_parts(mart, recs, "product_id").select(*mart.columns, "suggested_price")
 
 
 def category_filter(df: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
