@@ -98,7 +98,10 @@ def mart_build(spark: SparkSession, layout: Layout) -> DataFrame:
         spark.table(STAGING_VIEWS["products"]),
         spark.table(STAGING_VIEWS["competitor_quotes"]),
     )
-    parquet_sink(pricing_mart(staged), layout.mart)
+    # Stored in product-id order: each file and row group then covers a narrow
+    # id range, so a lookup by id reads only the row groups that can hold it.
+    mart = pricing_mart(staged).repartitionByRange("product_id").sortWithinPartitions("product_id")
+    parquet_sink(mart, layout.mart)
     return spark.read.parquet(layout.mart)
 
 
