@@ -96,3 +96,17 @@ def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
 def optional_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """A headed CSV read with declared types, or ``None`` when the file is absent."""
     return read_if_present(lambda: csv_scan(spark, path, schema))
+
+
+def load_table(
+    spark: SparkSession, name: str, path: str, schema: StructType | None = None, fmt: str = "csv"
+) -> DataFrame:
+    """Read a headed CSV (or Parquet with ``fmt="parquet"``) and register it as
+    the temporary view ``name`` for SQL text; returns the DataFrame."""
+    if fmt == "parquet":
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        df = reader.parquet(path)
+    else:
+        df = csv_scan(spark, path, schema)
+    df.createOrReplaceTempView(name)
+    return df

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pricelens import schemas
 from pricelens.operators import marts, scoring
 from pricelens.plans import jobs
-from pricelens.sources.files import csv_scan, csv_sink, optional_scan
+from pricelens.sources.files import csv_scan, csv_sink, load_table, optional_scan
 from pricelens.sources.layout import Layout
 from pricelens.sources.loader import ANALYTICS_FILE, PROCESSED_FILES, STORED_MART, load_analytics
 from tests.compare import assert_same_rows
@@ -109,3 +109,11 @@ def test_sql_export_runs_text_as_given(spark, sf0001):
     assert_same_rows(exported.collect(), expected.collect())
     with pytest.raises(AnalysisException):
         jobs.sql_export(spark, layout, "SELECT * FROM no_such_table")
+
+
+def test_load_table_registers_a_view(spark):
+    df = spark.createDataFrame(AWKWARD, schemas.PRODUCTS)
+    path = os.path.join(new_dir(), "catalog")
+    csv_sink(df, path)
+    load_table(spark, "catalog_copy", path, schemas.PRODUCTS)
+    assert spark.sql("SELECT COUNT(*) AS n FROM catalog_copy").first().n == len(AWKWARD)
