@@ -11,7 +11,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from pricelens import schemas
-from pricelens.operators import marts, scoring
+from pricelens.operators import catalog as coverage
+from pricelens.operators import marts, quality, scoring
 from pricelens.sources.files import csv_scan, csv_sink
 from tests.builders import tables
 from tests.compare import assert_same_rows
@@ -124,3 +125,58 @@ def test_csv_round_trip_of_generated_text(spark, rows):
     got = sorted((tuple(r) for r in back), key=key)
     want = sorted((tuple(r) for r in df.collect()), key=key)
     assert got == want
+
+
+def python_metrics(lines, catalog, quotes):
+    by_id = defaultdict(list)
+    for pid, q, p in lines:
+        if pid is not None:
+            by_id[pid].append((q, p))
+    quote_prices = defaultdict(list)
+    for pid, p in quotes:
+        if pid is not None:
+            quote_prices[pid].append(p)
+    rows = []
+    for pid, ls in by_id.items():
+        demand = _sum(q for q, _ in ls)
+        revenue = _sum(q * p if q is not None and p is not None else None for q, p in ls)
+        base = (pid, demand or 0, _mean(p for _, p in ls), revenue or 0.0)
+        listed = [(c, lp) for cpid, c, lp in catalog if cpid == pid] or [(None, None)]
+        for cat, lp in listed:
+            rows.append((*base, cat, lp, _mean(quote_prices[pid])))
+    return rows
+
+
+def python_coverage(lines, catalog, quotes):
+    ids = {pid for pid, _, _ in catalog if pid is not None}
+    sold = {pid for pid, _, _ in lines if pid in ids}
+    quote_counts = defaultdict(int)
+    for pid, _ in quotes:
+        if pid is not None:
+            quote_counts[pid] += 1
+    return (
+        len(ids),
+        len(sold),
+        len(ids - sold),
+        sum(1 for i in ids if quote_counts[i] > 0),
+        sum(1 for i in sold if quote_counts[i] == 0),
+        sum(1 for i in sold if quote_counts[i] >= 2),
+        len({pid for pid, _, _ in lines if pid is not None and pid not in ids}),
+        sum(1 for pid, _, _ in lines if pid is None or pid not in ids),
+    )
+
+
+@SETTINGS
+@given(LINES, CATALOG, QUOTES)
+def test_metrics_and_coverage_follow_the_definitions(spark, lines, catalog, quotes):
+    t = tables(spark, lines, catalog, quotes)
+    metrics_rows = python_metrics(lines, catalog, quotes)
+    assert_same_rows(marts.product_metrics(t).collect(), metrics_rows)
+    assert tuple(coverage.catalog_coverage(t).first()) == python_coverage(lines, catalog, quotes)
+    report = {(r.rule, r.column_name): r.failures for r in quality.quality_report(marts.product_metrics(t)).collect()}
+    per_id = defaultdict(int)
+    for r in metrics_rows:
+        per_id[r[0]] += 1
+    assert report[("unique", "product_id")] == sum(1 for n in per_id.values() if n > 1)
+    assert report[("not_null", "category")] == sum(1 for r in metrics_rows if r[4] is None)
+    assert report[("not_null", "avg_price")] == sum(1 for r in metrics_rows if r[2] is None)
