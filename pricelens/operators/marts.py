@@ -166,7 +166,7 @@ def quote_comparison(tables: PricingTables) -> DataFrame:
     return left_join_in_parts(sold, quotes, "product_id").select(*MART_COLUMNS)
 
 
-def collapse_quotes(df: DataFrame) -> DataFrame:
+def collapse_quotes(df: DataFrame, order_by: str | None = None) -> DataFrame:
     """Collapse quote-grain analytics rows to one row per product.
 
     Applies only to input that has ``competitor_price`` and lacks
@@ -174,17 +174,27 @@ def collapse_quotes(df: DataFrame) -> DataFrame:
     price and revenue agree on all rows of a product, so the first non-null
     value is taken; the quote prices are averaged. A product listed under
     several categories keeps the smallest one, so reruns agree.
+
+    Rows have no order of their own in Spark; with ``order_by`` (a column such
+    as a file line number) each value is instead the one of the earliest row
+    where it is not NULL.
     """
     if "competitor_price" not in df.columns or "competitor_avg_price" in df.columns:
         return df
+
+    def first(name: str) -> Column:
+        if order_by is None:
+            return F.first(name, ignorenulls=True)
+        return F.min_by(F.col(name), F.when(F.col(name).isNotNull(), F.col(order_by)))
+
     return (
         df.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
-            F.min("category").alias("category"),
-            F.first("total_demand", ignorenulls=True).alias("total_demand"),
-            F.first("avg_price", ignorenulls=True).alias("avg_price"),
-            F.first("revenue", ignorenulls=True).alias("revenue"),
+            (F.min("category") if order_by is None else first("category")).alias("category"),
+            first("total_demand").alias("total_demand"),
+            first("avg_price").alias("avg_price"),
+            first("revenue").alias("revenue"),
             F.avg("competitor_price").alias("competitor_avg_price"),
         )
     )

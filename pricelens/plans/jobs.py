@@ -134,12 +134,23 @@ def fallback_pricing_run(spark: SparkSession, layout: Layout) -> DataFrame:
     return pricing_model_run(spark, layout, expect_source=PROCESSED_FILES)
 
 
-def pricing_refresh(spark: SparkSession, layout: Layout) -> DataFrame:
+class QualityGateError(RuntimeError):
+    """The stored mart broke a column rule and the refresh was asked to stop."""
+
+
+def pricing_refresh(spark: SparkSession, layout: Layout, quality_gate: bool = False) -> DataFrame:
     """Rebuild and store the mart, then score it and save the recommendations.
 
-    Returns the saved recommendations read back.
+    With ``quality_gate`` the mart's column rules run on the stored mart first,
+    and a failing rule stops the refresh before the recommendations are
+    replaced. Returns the saved recommendations read back.
     """
     mart_build(spark, layout)
+    if quality_gate:
+        failed = mart_quality_tests(spark, layout).where(~F.col("passed"))
+        broken = [f"{r.rule}({r.column_name})={r.failures}" for r in failed.collect()]
+        if broken:
+            raise QualityGateError("stored mart breaks " + ", ".join(broken))
     return pricing_model_run(spark, layout)
 
 

@@ -117,3 +117,22 @@ def test_load_table_registers_a_view(spark):
     csv_sink(df, path)
     load_table(spark, "catalog_copy", path, schemas.PRODUCTS)
     assert spark.sql("SELECT COUNT(*) AS n FROM catalog_copy").first().n == len(AWKWARD)
+
+
+def test_quality_gate_stops_before_scoring(spark, sf0001):
+    layout = _ingested_layout(spark, sf0001)
+    with pytest.raises(jobs.QualityGateError):
+        jobs.pricing_refresh(spark, layout, quality_gate=True)
+    assert optional_scan(spark, layout.recommendations, schemas.RECOMMENDATIONS) is None
+
+
+def test_collapse_with_an_order_takes_the_earliest_values(spark):
+    rows = [("P1", "B", 5, 1.0, 2.0, 5.0, 2), ("P1", "A", None, 1.5, 4.0, 6.0, 1), ("P2", None, 1, 1.0, None, 1.0, 3)]
+    df = spark.createDataFrame(
+        rows,
+        "product_id string, category string, total_demand bigint, avg_price double, "
+        "competitor_price double, revenue double, line bigint",
+    )
+    got = {r.product_id: r for r in marts.collapse_quotes(df, order_by="line").collect()}
+    assert (got["P1"].category, got["P1"].total_demand, got["P1"].avg_price) == ("A", 5, 1.5)
+    assert got["P1"].competitor_avg_price == 3.0 and got["P2"].competitor_avg_price is None
