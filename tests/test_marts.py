@@ -1,4 +1,4 @@
-"""Marts on hand-built rows: the reference sample and source edge cases."""
+"""Marts on hand-built rows: a five-product sample and source edge cases."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def test_recommendations_on_the_sample(spark):
     )
 
 
-def test_quote_grain_recommendations_reproduce_saved_file(spark):
+def test_quote_grain_recommendations_on_the_sample(spark):
     recs = scoring.recommend_price(marts.quote_comparison(sample(spark)))
     got = [(r.product_id, r.competitor_avg_price, r.demand_factor, r.suggested_price) for r in recs.collect()]
     assert_same_rows(
