@@ -28,8 +28,19 @@ from pricelens.sources.tables import PricingTables
 MART_COLUMNS = ["product_id", "category", "total_demand", "avg_price", "competitor_price", "revenue"]
 
 
-def _fanout(catalog_rows: Column, quote_rows: Column) -> Column:
-    return catalog_rows * F.greatest(F.coalesce(quote_rows, F.lit(0).cast("bigint")), F.lit(1).cast("bigint"))
+def _quote_factor(quote_rows: Column) -> Column:
+    return F.greatest(F.coalesce(quote_rows, F.lit(0).cast("bigint")), F.lit(1).cast("bigint"))
+
+
+def fanout_count(catalog_rows: Column, quote_rows: Column) -> Column:
+    """``m * max(n, 1)`` as a whole number; NULL where it exceeds the 64-bit range,
+    so an extreme product is flagged instead of failing the job."""
+    return F.try_multiply(catalog_rows, _quote_factor(quote_rows))
+
+
+def fanout_scale(catalog_rows: Column, quote_rows: Column) -> Column:
+    """``m * max(n, 1)`` as a double, for scaling sums of money."""
+    return catalog_rows.cast("double") * _quote_factor(quote_rows).cast("double")
 
 
 def left_join_in_parts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -53,7 +64,12 @@ def mart_groups(tables: PricingTables) -> DataFrame:
     """One row per sold catalog ``(product_id, category)`` with the true sale
     totals (``sale_lines, true_demand, avg_price, true_revenue``), the catalog
     row count ``catalog_rows``, the quote count ``quote_rows`` (0 if none), the
-    quote mean ``competitor_price`` and the join fan-out ``fanout``."""
+    quote mean ``competitor_price`` and the join fan-out, as a whole number
+    ``fanout`` and as a double ``fanout_scale``.
+
+    Whole-number products that exceed the 64-bit range are NULL rather than an
+    error, so one extreme product cannot fail the job; the mart's not-null
+    rule then reports it."""
     sales = sales_totals(tables.transactions)
     groups = catalog_groups(tables.products)
     quotes = quote_stats(tables.competitors)
@@ -68,7 +84,8 @@ def mart_groups(tables: PricingTables) -> DataFrame:
         "catalog_rows",
         F.coalesce(F.col("quote_rows"), F.lit(0).cast("bigint")).alias("quote_rows"),
         "competitor_price",
-        _fanout(F.col("catalog_rows"), F.col("quote_rows")).alias("fanout"),
+        fanout_count(F.col("catalog_rows"), F.col("quote_rows")).alias("fanout"),
+        fanout_scale(F.col("catalog_rows"), F.col("quote_rows")).alias("fanout_scale"),
     )
 
 
@@ -84,10 +101,10 @@ def pricing_mart(tables: PricingTables) -> DataFrame:
     return g.select(
         "product_id",
         "category",
-        (F.col("fanout") * F.col("true_demand")).alias("total_demand"),
+        F.try_multiply(F.col("fanout"), F.col("true_demand")).alias("total_demand"),
         "avg_price",
         "competitor_price",
-        (F.col("fanout") * F.col("true_revenue")).alias("revenue"),
+        (F.col("fanout_scale") * F.col("true_revenue")).alias("revenue"),
     )
 
 
@@ -101,7 +118,7 @@ def fanout_row_counts(tables: PricingTables) -> DataFrame:
         "sale_lines",
         "catalog_rows",
         "quote_rows",
-        (F.col("sale_lines") * F.col("fanout")).alias("joined_rows"),
+        F.try_multiply(F.col("sale_lines"), F.col("fanout")).alias("joined_rows"),
     )
 
 
@@ -112,9 +129,9 @@ def fanout_audit(tables: PricingTables) -> DataFrame:
         "product_id",
         "category",
         "fanout",
-        (F.col("fanout") * F.col("true_demand")).alias("total_demand"),
+        F.try_multiply(F.col("fanout"), F.col("true_demand")).alias("total_demand"),
         "true_demand",
-        (F.col("fanout") * F.col("true_revenue")).alias("revenue"),
+        (F.col("fanout_scale") * F.col("true_revenue")).alias("revenue"),
         "true_revenue",
     )
 

@@ -162,3 +162,11 @@ def test_competitor_mean_ignores_null_prices(spark):
     t = edge_sources(spark)
     means = {r.product_id: r.competitor_avg_price for r in rollups.competitor_avg_price(t.competitors).collect()}
     assert means == {"X1": 15.0, "X5": 7.0}
+
+
+def test_fanout_beyond_64_bits_is_null_not_an_error(spark):
+    from pricelens.operators.marts import fanout_count
+
+    df = spark.createDataFrame([(4_000_000_000, 4_000_000_000), (2, None)], "m bigint, n bigint")
+    got = [r.f for r in df.select(fanout_count(df.m, df.n).alias("f")).collect()]
+    assert got == [None, 2]
