@@ -7,4 +7,7 @@ once. Each batch's changed products are joined with the fixed catalog and
 quote statistics and written to a folder named by the batch id; a retried
 batch rewrites the same folder, so published output is idempotent. Readers
 take, per product, the rows of the latest batch that touched it.
+
+No watermark is needed: state holds one row of running sums per product, so
+it is bounded by the catalog, not by time, and late lines are simply added.
 """

@@ -8,6 +8,8 @@ and repeated keys.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from pricelens.plans import queries
@@ -26,6 +28,8 @@ RATE_QUERIES = {"product_irr", "scenario_irr", "display_irr", "product_irr_true_
 @pytest.mark.parametrize("name", NAMED)
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     tables_dir = f"{data_root}/{folder}"
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
     df = getattr(queries, name)(spark, tables_dir)
     cols, expected = duckdb_rows(REFERENCE[name], tables_dir)
     assert df.columns == cols
