@@ -15,6 +15,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricelens import schemas
 from pricelens.operators.marts import pricing_mart
@@ -72,19 +73,25 @@ def register_processed(spark: SparkSession, layout: Layout, names: dict[str, str
     return tables
 
 
-def sql_export(spark: SparkSession, layout: Layout, sql_text: str | None = None, out_path: str | None = None) -> DataFrame:
+def sql_export(
+    spark: SparkSession,
+    layout: Layout,
+    sql_text: str | None = None,
+    out_path: str | None = None,
+    schema: StructType | None = schemas.MART,
+) -> DataFrame:
     """Run SQL text over the processed copies and save the result as a headed CSV.
 
     The copies are registered as ``transactions``, ``products`` and
     ``competitors``; the text runs as given (default: the mart query). The
     result replaces the previous export and is returned as read back, typed
-    with the mart schema.
+    with ``schema`` (the mart's by default; ``None`` takes the result's own).
     """
     register_processed(spark, layout, SQL_TABLE_NAMES)
     result = spark.sql(sql_text if sql_text is not None else pricing_mart_sql())
     path = out_path if out_path is not None else layout.analytics_file
     csv_sink(result, path)
-    return csv_scan(spark, path, schemas.MART)
+    return csv_scan(spark, path, schema if schema is not None else result.schema)
 
 
 def mart_build(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -136,3 +136,12 @@ def test_collapse_with_an_order_takes_the_earliest_values(spark):
     got = {r.product_id: r for r in marts.collapse_quotes(df, order_by="line").collect()}
     assert (got["P1"].category, got["P1"].total_demand, got["P1"].avg_price) == ("A", 5, 1.5)
     assert got["P1"].competitor_avg_price == 3.0 and got["P2"].competitor_avg_price is None
+
+
+def test_sql_export_of_other_text_keeps_its_own_types(spark, sf0001):
+    layout = _ingested_layout(spark, sf0001)
+    out = jobs.sql_export(
+        spark, layout, "SELECT category, COUNT(*) AS n FROM products GROUP BY category", layout.root + "/counts", None
+    )
+    assert out.schema["n"].dataType.typeName() == "long"
+    assert out.count() == layout.read_processed(spark).products.select("category").distinct().count()
