@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pricelens import schemas
 from pricelens.operators import marts, scoring
 from pricelens.plans import jobs
-from pricelens.sources.files import csv_scan, csv_sink, load_table, optional_scan
+from pricelens.sources.files import csv_scan, csv_sink, load_table, optional_scan, read_if_present
 from pricelens.sources.layout import Layout
 from pricelens.sources.loader import ANALYTICS_FILE, PROCESSED_FILES, STORED_MART, load_analytics
 from tests.compare import assert_same_rows
@@ -145,3 +145,15 @@ def test_sql_export_of_other_text_keeps_its_own_types(spark, sf0001):
     )
     assert out.schema["n"].dataType.typeName() == "long"
     assert out.count() == layout.read_processed(spark).products.select("category").distinct().count()
+
+
+def test_refresh_stops_at_the_first_failure_and_keeps_later_outputs(spark, sf0001):
+    source = _ingested_layout(spark, sf0001)
+    saved = jobs.pricing_refresh(spark, source).collect()
+    broken = Layout(os.path.join(new_dir(), "deploy"))  # no processed copies: the mart step must fail
+    csv_sink(spark.createDataFrame(saved, schemas.RECOMMENDATIONS), broken.recommendations)
+    with pytest.raises(AnalysisException):
+        jobs.pricing_refresh(spark, broken)
+    kept = csv_scan(spark, broken.recommendations, schemas.RECOMMENDATIONS).collect()
+    assert_same_rows(kept, saved)
+    assert read_if_present(lambda: spark.read.parquet(broken.mart)) is None
