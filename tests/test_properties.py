@@ -26,7 +26,9 @@ LINES = st.lists(st.tuples(IDS, QTY, PRICE), min_size=1, max_size=25)
 CATALOG = st.lists(st.tuples(st.sampled_from(["A", "B", "C", "E"]), CATS, st.just(1.0)), min_size=1, max_size=8)
 QUOTES = st.lists(st.tuples(IDS, PRICE), max_size=12)
 
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(
+    max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture]
+)
 
 
 def _mean(values):
