@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.joins import left_join_in_parts
 from pricelens.operators.rollups import (
     catalog_groups,
     competitor_avg_price,
@@ -43,23 +44,6 @@ def fanout_scale(catalog_rows: Column, quote_rows: Column) -> Column:
     return catalog_rows.cast("double") * _quote_factor(quote_rows).cast("double")
 
 
-def left_join_in_parts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left LEFT JOIN right USING (key)``, written as an inner join plus the
-    left rows without a match (right columns NULL).
-
-    An outer join lets adaptive execution split only its preserved side; the
-    inner join can be split on either side, and the unmatched rows come from
-    an anti join against the distinct keys of ``right``, which are combined on
-    the map side. So a key repeated on a large share of ``right``'s rows
-    is spread over many tasks.
-    """
-    matched = left.join(right, key, "inner")
-    keys = right.where(F.col(key).isNotNull()).select(key).distinct()
-    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
-    unmatched = left.join(keys, key, "left_anti").select(*left.columns, *missing)
-    return matched.unionByName(unmatched)
-
-
 def mart_groups(tables: PricingTables) -> DataFrame:
     """One row per sold catalog ``(product_id, category)`` with the true sale
     totals (``sale_lines, true_demand, avg_price, true_revenue``), the catalog

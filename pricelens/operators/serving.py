@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import returns as R
 from pricelens.functions.display import format_percent, format_price
-from pricelens.operators.marts import left_join_in_parts
+from pricelens.operators.joins import left_join_in_parts
 
 SUMMARY_COLUMNS = ["product_id", "category", "total_demand", "avg_price", "competitor_price", "revenue"]
 
