@@ -68,6 +68,7 @@ def test_loader_picks_first_existing_source(spark, sf0001):
 def test_loader_raises_on_unreadable_source(spark, sf0001):
     layout = _ingested_layout(spark, sf0001)
     os.makedirs(layout.mart)
+    # A deliberately corrupt file, made up for the test: the mart exists but cannot be read.
     with open(os.path.join(layout.mart, "part-0.parquet"), "w") as fh:
         fh.write("not parquet")
     with pytest.raises(Exception):
