@@ -6,13 +6,37 @@ Each function takes a session and the folder holding ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import line_labels, quality_ranker, secret_ledger, simhash
+from pricelens.llm import (
+    line_labels,
+    mixing,
+    quality_ranker,
+    secret_ledger,
+    sentence_spans,
+    simhash,
+    suffix_index,
+    templates,
+    token_counts,
+    token_store,
+)
+from pricelens.session import fresh_dir, materialize
+
+#: The token that ends every document.
+END_ID = 2
+
+#: Passes over the rarest source for one over the most frequent source.
+MAX_REPEATS = 1.5
 
+#: Words of a SimHash shingle, and differing bits up to which fingerprints link.
+SHINGLE_WORDS, MAX_BITS = 3, 2
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the corpus folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -21,20 +45,21 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
 
 
 def line_label_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics, line labels and the keep verdict of every document."""
-    docs = _table(spark, folder, "documents")
-    field = line_labels.fit_field(docs, _training_labels(spark, folder))
+    docs = table(spark, folder, "documents")
+    field = line_labels.fit_field(docs, training_labels(spark, folder))
     return line_labels.label_lines(docs, field)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and duplicate group of every document."""
-    return simhash.duplicate_groups(_table(spark, folder, "documents"), shingle_words=3, max_bits=2)
+    return simhash.duplicate_groups(table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BITS)
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +68,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     ``base_sha256`` digests the spans of the three base kinds alone, so it
     stays comparable when rules are added.
     """
-    found = secret_ledger.scan_secrets(_table(spark, folder, "documents"))
+    found = secret_ledger.scan_secrets(table(spark, folder, "documents"))
     base = ("assign", "access", "hex")
 
     def listed(spans: Column) -> Column:
@@ -62,8 +87,47 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from preference pairs of labelled documents."""
-    docs = _table(spark, folder, "documents")
-    ranker = quality_ranker.fit_ranker(docs, _training_labels(spark, folder))
+    docs = table(spark, folder, "documents")
+    ranker = quality_ranker.fit_ranker(docs, training_labels(spark, folder))
     return quality_ranker.score_documents(docs, ranker).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"
     )
+
+
+def tokenizer_file() -> str:
+    """The tokenizer of the corpus, from the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_length_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by encoded length, with sums that answer any context limit."""
+    lengths = token_counts.token_lengths(table(spark, folder, "documents"), tokenizer_file())
+    return token_counts.suffix_sums(materialize(token_counts.length_histogram(lengths), "lengths"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, size and checksum, read back from a freshly written token store."""
+    path = fresh_dir(spark, "tokens")
+    token_store.write_store(table(spark, folder, "documents"), path, tokenizer_file(), END_ID)
+    return token_store.read_back(spark, path)
+
+
+def repeated_sentences_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that repeat passages of earlier ones, with what is left of them."""
+    return sentence_spans.without_repeats(table(spark, folder, "documents"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that occur earlier are gone."""
+    return suffix_index.remove_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, re-parameterised ones included."""
+    return templates.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The training mix: every document with its passes and their order."""
+    mixed = mixing.mix(table(spark, folder, "documents"), max_repeats=MAX_REPEATS)
+    return mixed.select("doc_id", "source", "mix_epoch", "mix_order")
