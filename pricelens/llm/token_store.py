@@ -28,6 +28,7 @@ from pyspark.sql.window import Window
 
 from pricelens.llm.batches import BATCH_ROWS, map_batches, table_of
 from pricelens.llm.tokenizing import encoder
+from pricelens.session import dropping_shuffles
 
 #: Bits of a bitmap summed up by one entry of the rank directory.
 RANK_BITS = 512
@@ -111,7 +112,8 @@ def write_store(
                 yield table_of([some.column(0), np.full(len(ids), part), starts, sizes, *levels], arrow)
 
     ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
-    ordered.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
+    with dropping_shuffles(docs.sparkSession):
+        ordered.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
 
 
 def locate(store: DataFrame) -> DataFrame:

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 #: Pieces remembered per worker; the frequent ones come up first and stay.
-MAX_KNOWN = 400_000
+MAX_KNOWN = 1_000_000
 
 #: A space between white space: the tokenizer would keep such runs together.
 _RUN_OF_SPACE = re.compile(r"\s \s|\s \Z|\0")
@@ -36,12 +35,12 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text as little-endian unsigned 32-bit numbers."""
+        """The ids of every text as unsigned 32-bit numbers, little-endian as on every common processor."""
         pieces = [[t] if _RUN_OF_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
         known = self.known
         new = list({p for parts in pieces for p in parts if p not in known})
         ids = (
-            np.array(e.ids, dtype="<u4").tobytes()
+            array("I", e.ids).tobytes()
             for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         )
         fresh = dict(zip(new, ids, strict=True))
