@@ -6,7 +6,7 @@ and then by place; every sentence that lies in a later occurrence is removed.
 
 A run has at least ``MIN_SENTENCES`` sentences and as many more as it takes to
 reach ``MIN_WORDS`` words, so short remarks do not count as repeats on their
-own. White space within a sentence does not matter. NULL and empty texts have
+own; short sentences at the very end of a repeated passage may stay. White space within a sentence does not matter. NULL and empty texts have
 no runs. Ids should be unique: rows that share an id count as one document,
 and a row without an id is left alone.
 """
