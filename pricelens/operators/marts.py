@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricelens.operators.joins import left_join_in_parts
 from pricelens.operators.rollups import (
@@ -24,6 +25,7 @@ from pricelens.operators.rollups import (
     quote_stats,
     sales_totals,
 )
+from pricelens.session import materialize
 from pricelens.sources.tables import PricingTables
 
 MART_COLUMNS = ["product_id", "category", "total_demand", "avg_price", "competitor_price", "revenue"]
@@ -34,9 +36,8 @@ def _quote_factor(quote_rows: Column) -> Column:
 
 
 def fanout_count(catalog_rows: Column, quote_rows: Column) -> Column:
-    """``m * max(n, 1)`` as a whole number; NULL where it exceeds the 64-bit range,
-    so an extreme product is flagged instead of failing the job."""
-    return F.try_multiply(catalog_rows, _quote_factor(quote_rows))
+    """``m * max(n, 1)`` as a whole number; beyond the 64-bit range the job fails."""
+    return catalog_rows * _quote_factor(quote_rows)
 
 
 def fanout_scale(catalog_rows: Column, quote_rows: Column) -> Column:
@@ -49,11 +50,8 @@ def mart_groups(tables: PricingTables) -> DataFrame:
     totals (``sale_lines, true_demand, avg_price, true_revenue``), the catalog
     row count ``catalog_rows``, the quote count ``quote_rows`` (0 if none), the
     quote mean ``competitor_price`` and the join fan-out, as a whole number
-    ``fanout`` and as a double ``fanout_scale``.
-
-    Whole-number products that exceed the 64-bit range are NULL rather than an
-    error, so one extreme product cannot fail the job; the mart's not-null
-    rule then reports it."""
+    ``fanout`` and as a double ``fanout_scale``. Whole numbers beyond the
+    64-bit range raise an error rather than give a wrong total."""
     sales = sales_totals(tables.transactions)
     groups = catalog_groups(tables.products)
     quotes = quote_stats(tables.competitors)
@@ -85,7 +83,7 @@ def pricing_mart(tables: PricingTables) -> DataFrame:
     return g.select(
         "product_id",
         "category",
-        F.try_multiply(F.col("fanout"), F.col("true_demand")).alias("total_demand"),
+        (F.col("fanout") * F.col("true_demand")).alias("total_demand"),
         "avg_price",
         "competitor_price",
         (F.col("fanout_scale") * F.col("true_revenue")).alias("revenue"),
@@ -102,7 +100,7 @@ def fanout_row_counts(tables: PricingTables) -> DataFrame:
         "sale_lines",
         "catalog_rows",
         "quote_rows",
-        F.try_multiply(F.col("sale_lines"), F.col("fanout")).alias("joined_rows"),
+        (F.col("sale_lines") * F.col("fanout")).alias("joined_rows"),
     )
 
 
@@ -113,7 +111,7 @@ def fanout_audit(tables: PricingTables) -> DataFrame:
         "product_id",
         "category",
         "fanout",
-        F.try_multiply(F.col("fanout"), F.col("true_demand")).alias("total_demand"),
+        (F.col("fanout") * F.col("true_demand")).alias("total_demand"),
         "true_demand",
         (F.col("fanout_scale") * F.col("true_revenue")).alias("revenue"),
         "true_revenue",
@@ -136,7 +134,7 @@ def product_metrics(tables: PricingTables) -> DataFrame:
     )
     catalog = tables.products.select("product_id", "category", "list_price")
     return (
-        left_join_in_parts(sales, catalog, "product_id")
+        sales.join(catalog, "product_id", "left")
         .join(competitor_avg_price(tables.competitors), "product_id", "left")
         .select(
             "product_id",
@@ -157,12 +155,13 @@ def quote_comparison(tables: PricingTables) -> DataFrame:
     ``competitor_price`` the quote's own price; an unquoted product keeps one
     row per catalog row with a NULL quote. Sums are never multiplied.
 
-    The quotes are attached in parts (see :func:`left_join_in_parts`), so the
-    product-grain side can be broadcast and a product with very many quotes
-    can be split across tasks by adaptive execution.
+    The product-grain side is stored first and the quotes are attached in parts
+    (see :func:`left_join_in_parts`). Both sides of the join are then shuffled
+    for it alone, which is what lets adaptive execution split a product with
+    very many quotes across tasks.
     """
     sales = sales_totals(tables.transactions).drop("sale_lines")
-    sold = sales.join(tables.products.select("product_id", "category"), "product_id", "inner")
+    sold = materialize(sales.join(tables.products.select("product_id", "category"), "product_id", "inner"), "sold")
     quotes = tables.competitors.select("product_id", F.col("price").alias("competitor_price"))
     return left_join_in_parts(sold, quotes, "product_id").select(*MART_COLUMNS)
 
@@ -221,8 +220,7 @@ def category_sales_summary(tables: PricingTables) -> DataFrame:
 
     Counted over distinct sold ``(product_id, category)`` pairs, so a repeated
     catalog row does not count twice, while a product listed under two
-    categories counts in both. The grand total is a scalar subquery, computed
-    once and read by every row.
+    categories counts in both. The grand total is the sum over the categories.
     """
     groups = mart_groups(tables)
     per_category = groups.groupBy("category").agg(
@@ -230,6 +228,7 @@ def category_sales_summary(tables: PricingTables) -> DataFrame:
         F.sum("true_demand").alias("true_demand"),
         F.sum("true_revenue").alias("true_revenue"),
     )
-    total = groups.agg(F.sum("true_revenue")).scalar()
+    # One row per category reaches this window, so summing them in one task is cheap.
+    total = F.sum("true_revenue").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     share = F.when(total != 0, F.col("true_revenue") / total)
     return per_category.select("category", "products", "true_demand", "true_revenue", share.alias("revenue_share"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import returns as R
 from pricelens.functions.display import format_percent, format_price
-from pricelens.operators.joins import left_join_in_parts
 
 SUMMARY_COLUMNS = ["product_id", "category", "total_demand", "avg_price", "competitor_price", "revenue"]
 
@@ -30,7 +29,7 @@ def attach_suggestions(mart: DataFrame, recommendations: DataFrame | None) -> Da
     if recommendations is None:
         return mart
     recs = recommendations.select("product_id", "suggested_price")
-    return left_join_in_parts(mart, recs, "product_id").select(*mart.columns, "suggested_price")
+    return mart.join(recs, "product_id", "left").select(*mart.columns, "suggested_price")
 
 
 def category_filter(df: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
@@ -121,7 +120,10 @@ def top_demand_by_category(df: DataFrame, k: int = 20) -> DataFrame:
 
 def headline_rows(df: DataFrame) -> DataFrame:
     """Per product, its first served row: by category, then suggested price with
-    NULL last. The panel headlines read their values from this row."""
+    NULL last. The panel headlines read their values from this row. A table
+    served without recommendations gives NULL suggested prices."""
+    if "suggested_price" not in df.columns:
+        df = df.withColumn("suggested_price", F.lit(None).cast("double"))
     order_key = F.struct(
         F.col("category"),
         F.col("suggested_price").isNull(),

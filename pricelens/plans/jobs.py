@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelens import schemas
-from pricelens.operators.marts import pricing_mart
+from pricelens.operators.marts import pricing_mart, product_metrics
 from pricelens.operators.quality import quality_report
 from pricelens.operators.scoring import recommend_price
 from pricelens.operators.serving import preview, served_table
@@ -145,12 +145,16 @@ class QualityGateError(RuntimeError):
     """The stored mart broke a column rule and the refresh was asked to stop."""
 
 
-def pricing_refresh(spark: SparkSession, layout: Layout, quality_gate: bool = False) -> DataFrame:
+def pricing_refresh(
+    spark: SparkSession, layout: Layout, quality_gate: bool = False, true_totals: bool = False
+) -> DataFrame:
     """Rebuild and store the mart, then score it and save the recommendations.
 
     With ``quality_gate`` the mart's column rules run on the stored mart first,
     and a failing rule stops the refresh before the recommendations are
-    replaced. Returns the saved recommendations read back.
+    replaced. With ``true_totals`` the prices are scored from the true product
+    metrics, free of the mart's join fan-out; the mart is stored all the same.
+    Returns the saved recommendations read back.
     """
     mart_build(spark, layout)
     if quality_gate:
@@ -158,6 +162,9 @@ def pricing_refresh(spark: SparkSession, layout: Layout, quality_gate: bool = Fa
         broken = [f"{r.rule}({r.column_name})={r.failures}" for r in failed.collect()]
         if broken:
             raise QualityGateError("stored mart breaks " + ", ".join(broken))
+    if true_totals:
+        csv_sink(recommend_price(product_metrics(layout.read_processed(spark))), layout.recommendations)
+        return csv_scan(spark, layout.recommendations, schemas.RECOMMENDATIONS)
     return pricing_model_run(spark, layout)
 
 

@@ -1,17 +1,9 @@
 -- fanout_row_counts: reference statement in DuckDB SQL over the views transaction_lines,
 -- products and competitor_quotes; used to check the Spark plan of the same name.
-WITH joined AS (
-    SELECT t.product_id, p.category, COUNT(*) AS joined_rows
-    FROM transaction_lines t
-    JOIN products p ON t.product_id = p.product_id
-    LEFT JOIN competitor_quotes c ON t.product_id = c.product_id
-    GROUP BY t.product_id, p.category
-)
-SELECT j.product_id,
-       j.category,
-       (SELECT COUNT(*) FROM transaction_lines t WHERE t.product_id = j.product_id) AS sale_lines,
-       (SELECT COUNT(*) FROM products p WHERE p.product_id = j.product_id
-            AND p.category IS NOT DISTINCT FROM j.category) AS catalog_rows,
-       (SELECT COUNT(*) FROM competitor_quotes c WHERE c.product_id = j.product_id) AS quote_rows,
-       j.joined_rows
-FROM joined j
+SELECT product_id,
+       category,
+       sale_lines,
+       catalog_rows,
+       quote_rows,
+       CAST(sale_lines * catalog_rows * GREATEST(quote_rows, 1) AS BIGINT) AS joined_rows
+FROM mart_counts

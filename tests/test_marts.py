@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.operators import marts, quality, rollups, scoring
 from tests.builders import edge_sources, sample
@@ -164,9 +165,12 @@ def test_competitor_mean_ignores_null_prices(spark):
     assert means == {"X1": 15.0, "X5": 7.0}
 
 
-def test_fanout_beyond_64_bits_is_null_not_an_error(spark):
+def test_fanout_beyond_64_bits_fails_loudly(spark):
+    from pyspark.errors import ArithmeticException
+
     from pricelens.operators.marts import fanout_count
 
-    df = spark.createDataFrame([(4_000_000_000, 4_000_000_000), (2, None)], "m bigint, n bigint")
-    got = [r.f for r in df.select(fanout_count(df.m, df.n).alias("f")).collect()]
-    assert got == [None, 2]
+    df = spark.createDataFrame([(4_000_000_000, 4_000_000_000)], "m bigint, n bigint")
+    with pytest.raises(ArithmeticException):
+        df.select(fanout_count(df.m, df.n).alias("f")).collect()
+    assert df.select(fanout_count(df.m, F.lit(None).cast("bigint"))).first()[0] == 4_000_000_000
