@@ -114,14 +114,31 @@ def mix(
         F.broadcast(plan.withColumnRenamed("mix_block", "plan_block")),
         F.col(source_col).eqNullSafe(F.col("mix_source")) & (F.col("mix_block") == F.col("plan_block")),
     )
-    order = F.col("mix_rank") + (F.shiftrightunsigned(place, 12) / F.lit(float(1 << 52)))
+    within = F.shiftrightunsigned(place, 12) / F.lit(float(1 << 52))
+    order = F.col("mix_rank") + within
     whole = planned.where("mix_left is null").select(docs["*"], order.alias("mix_order"), "mix_passes")
     # One block per source is taken in part: documents in random order until its budget is spent.
+    # It grows with its source, so it is cut into as many pieces again, and no task sums more than one.
     size = tokens(F.col(text_col))
-    so_far = Window.partitionBy("mix_source").orderBy(place, id_col).rowsBetween(Window.unboundedPreceding, 0)
+    cut = planned.where("mix_left is not null").withColumn("mix_piece", F.floor(within * blocks))
+    earlier = Window.partitionBy("mix_source").orderBy("mix_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (
+        cut.groupBy("mix_source", "mix_piece")
+        .agg(F.sum(size).alias("size"))
+        .select(
+            F.col("mix_source").alias("mix_piece_source"),
+            F.col("mix_piece").alias("mix_piece_place"),
+            F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("mix_before"),
+        )
+    )
+    so_far = Window.partitionBy("mix_source", "mix_piece").orderBy(within, id_col).rowsBetween(Window.unboundedPreceding, 0)
     part = (
-        planned.where("mix_left is not null")
-        .withColumn("mix_spent", F.sum(size).over(so_far) - size)
+        # As many rows as the plan has at most.
+        cut.join(
+            F.broadcast(pieces),
+            F.col("mix_source").eqNullSafe(F.col("mix_piece_source")) & (F.col("mix_piece") == F.col("mix_piece_place")),
+        )
+        .withColumn("mix_spent", F.col("mix_before") + F.sum(size).over(so_far) - size)
         .select(
             *(F.col(c) for c in docs.columns),
             order.alias("mix_order"),

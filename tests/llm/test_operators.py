@@ -180,6 +180,14 @@ def test_mix_keeps_every_document_and_the_limit(docs):
     assert mixing.entropy(mixing.weights_at(shares, wanted)) == pytest.approx(1.0)
 
 
+def test_mix_spends_its_budget(spark):
+    rows = [(i, "one two three", None if i % 5 else "rare") for i in range(6_000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=1.0, budget=9_000)
+    taken = [r.doc_id for r in mixed.collect()]
+    # Shares stay as they are, and each source goes over its budget by less than one document.
+    assert len(taken) == len(set(taken)) == 3_000 and sum(i % 5 == 0 for i in taken) == 600
+
+
 def test_line_statistics_and_verdicts(docs):
     got = by_id(line_labels.label_lines(docs, line_labels.UNTRAINED))
     for i, text in enumerate(TEXTS):
