@@ -2,8 +2,11 @@
 
 Commands:
 
-- ``refresh SOURCES ROOT``: copy the sources to ``ROOT/processed``, store the
-  mart and save the recommendations under ``ROOT``.
+- ``refresh SOURCES ROOT [--format csv] [--single-line] [--true-totals]``: copy
+  the sources to ``ROOT/processed``, store the mart and save the
+  recommendations under ``ROOT``. ``--single-line`` tells that no CSV value
+  holds a line break, so large files can be split between tasks;
+  ``--true-totals`` scores prices free of the mart's join fan-out.
 - ``serve ROOT [--rows N]``: show the served pricing table.
 - ``query NAME SOURCES [--out PATH] [--rows N]``: run a named query over the
   source tables and show it, or save it as Parquet with ``--out``.
@@ -25,6 +28,9 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="ingest the sources, store the mart, save recommendations")
     refresh.add_argument("sources")
     refresh.add_argument("root")
+    refresh.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    refresh.add_argument("--single-line", action="store_true")
+    refresh.add_argument("--true-totals", action="store_true")
     serve = sub.add_parser("serve", help="show the served pricing table")
     serve.add_argument("root")
     serve.add_argument("--rows", type=int, default=20)
@@ -38,8 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "refresh":
         layout = Layout(args.root)
-        jobs.raw_ingest(spark, args.sources, layout).show()
-        jobs.pricing_refresh(spark, layout).show(5)
+        jobs.raw_ingest(spark, args.sources, layout, fmt=args.format, multi_line=not args.single_line).show()
+        jobs.pricing_refresh(spark, layout, true_totals=args.true_totals).show(5)
     elif args.command == "serve":
         jobs.load_served_table(spark, Layout(args.root)).show(args.rows, truncate=False)
     else:

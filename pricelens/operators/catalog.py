@@ -88,17 +88,24 @@ def competitor_company_summary(tables: PricingTables) -> DataFrame:
     quotes to our own mean selling price of the product.
 
     The ratio covers quotes with a price whose product has a known, non-zero
-    mean sale price; our prices are reduced to product grain before the join.
+    mean sale price. Quotes are summed per retailer and product before they
+    meet our prices, so a product with very many quotes is a few rows by then.
     """
     own = sales_totals(tables.transactions).select("product_id", F.col("avg_price").alias("own_price"))
-    quotes = tables.competitors.join(own, "product_id", "left")
-    ratio = F.when(
-        F.col("price").isNotNull() & F.col("own_price").isNotNull() & (F.col("own_price") != 0),
-        F.col("price") / F.col("own_price"),
+    quotes = tables.competitors.groupBy("competitor_name", "product_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("price").alias("prices"), F.sum("price").alias("price_sum")
     )
-    return quotes.groupBy("competitor_name").agg(
-        F.count(F.lit(1)).alias("quote_rows"),
-        F.count_distinct("product_id").alias("quoted_products"),
-        F.avg("price").alias("mean_quote_price"),
-        F.avg(ratio).alias("mean_price_ratio"),
+    comparable = F.col("own_price") != 0
+    return (
+        quotes.join(own, "product_id", "left")
+        .groupBy("competitor_name")
+        .agg(
+            F.sum("rows").alias("quote_rows"),
+            F.count("product_id").alias("quoted_products"),
+            F.try_divide(F.sum("price_sum"), F.sum("prices")).alias("mean_quote_price"),
+            F.try_divide(
+                F.sum(F.when(comparable, F.col("price_sum") / F.col("own_price"))),
+                F.sum(F.when(comparable, F.col("prices"))),
+            ).alias("mean_price_ratio"),
+        )
     )

@@ -21,7 +21,7 @@ from pricelens import schemas
 from pricelens.operators.marts import pricing_mart, product_metrics
 from pricelens.operators.quality import quality_report
 from pricelens.operators.scoring import recommend_price
-from pricelens.operators.serving import preview, served_table
+from pricelens.operators.serving import served_table
 from pricelens.sources.files import csv_scan, csv_sink, optional_scan, parquet_sink
 from pricelens.sources.layout import SOURCE_NAMES, Layout
 from pricelens.sources.loader import PROCESSED_FILES, load_analytics
@@ -43,20 +43,28 @@ def pricing_mart_sql() -> str:
 
 
 def raw_ingest(
-    spark: SparkSession, raw_dir: str, layout: Layout, preview_rows: int = 5, echo: bool = True
+    spark: SparkSession,
+    raw_dir: str,
+    layout: Layout,
+    preview_rows: int = 5,
+    echo: bool = True,
+    fmt: str = "parquet",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Copy the three raw sources, typed and unchanged, to the processed folder.
 
-    Nothing is cleaned, deduplicated or filtered. Each source's first rows are
-    shown when ``echo`` is set. Returns ``(table_name, rows_read, rows_written)``;
+    The sources are Parquet, or headed CSV with ``fmt="csv"``; ``multi_line``
+    tells whether CSV values may hold line breaks. Nothing is cleaned,
+    deduplicated or filtered. Some rows of each source are shown when ``echo``
+    is set. Returns ``(table_name, rows_read, rows_written)``;
     rows read are counted while the copy is written, rows written are counted
     from the copy itself.
     """
     report = []
     for name in SOURCE_NAMES:
-        source = read_source(spark, raw_dir, name)
+        source = read_source(spark, raw_dir, name, fmt, multi_line)
         if echo and preview_rows > 0:
-            preview(source, preview_rows).show(truncate=False)
+            source.limit(preview_rows).show(truncate=False)
         seen = Observation(f"ingest_{name}")
         parquet_sink(source.observe(seen, F.count(F.lit(1)).alias("rows")), layout.processed(name))
         written = spark.read.parquet(layout.processed(name)).count()

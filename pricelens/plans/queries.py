@@ -9,9 +9,10 @@ work root (see :func:`pricelens.session.work_root`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens import schemas
-from pricelens.operators import catalog, marts, quality, returns, rollups, scoring, serving
+from pricelens.operators import catalog, marts, monitoring, quality, returns, rollups, scoring, serving
 from pricelens.plans import jobs
 from pricelens.session import fresh_dir, materialize
 from pricelens.sources.files import csv_scan, csv_sink
@@ -222,7 +223,11 @@ def demand_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary rows of product P0000000001."""
-    return serving.product_summary(_dashboard_table(spark, data_dir), "P0000000001")
+    product = "P0000000001"
+    mart = materialize(serving.product_summary(_mart(spark, data_dir), product), "product")
+    # Every mart row has one recommendation; the summary does not show its price.
+    recommendations = mart.select("product_id", F.lit(None).cast("double").alias("suggested_price"))
+    return serving.product_summary(serving.served_table(mart, recommendations), product)
 
 
 def filter_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,6 +387,21 @@ def pricing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.pricing_refresh(spark, layout)
 
 
+def true_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refresh whose saved prices are scored from true totals, free of the join fan-out."""
+    layout = Layout(fresh_dir(spark, "deployment"))
+    jobs.raw_ingest(spark, data_dir, layout, echo=False)
+    return jobs.pricing_refresh(spark, layout, true_totals=True)
+
+
+def unpriced_product_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product panel of every served product while no recommendations are saved."""
+    layout = Layout(fresh_dir(spark, "deployment"))
+    jobs.raw_ingest(spark, data_dir, layout, echo=False)
+    jobs.mart_build(spark, layout)
+    return serving.product_detail_panels(jobs.load_served_table(spark, layout))
+
+
 def fallback_pricing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations scored from true product metrics when only processed copies exist."""
     layout = Layout(fresh_dir(spark, "deployment"))
@@ -450,3 +470,28 @@ def category_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def competitor_company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote counts and price level relative to ours per competing retailer."""
     return catalog.competitor_company_summary(read_tables(spark, data_dir))
+
+
+def category_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: the share of true revenue held by its top products."""
+    return monitoring.category_revenue_concentration(read_tables(spark, data_dir))
+
+
+def stale_quote_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sold product: the age of its newest quote at its newest sale."""
+    return monitoring.stale_quote_report(read_tables(spark, data_dir))
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: how monthly demand answers to price, and its trend."""
+    return monitoring.price_elasticity(read_source(spark, data_dir, "transaction_lines"))
+
+
+def price_position_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: its sale prices against the quotes known on the day of each sale."""
+    return monitoring.price_position_at_sale(read_tables(spark, data_dir))
+
+
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which prices or quantities are distributed differently from the month before."""
+    return monitoring.input_drift_report(read_tables(spark, data_dir))

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # On write, NULL is an empty unquoted field and "" is written quoted.
 CSV_WRITE_OPTIONS = {
@@ -72,6 +72,23 @@ def csv_scan(
     return df
 
 
+def csv_source(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """A delivered CSV file or folder, with columns found by name and typed as declared.
+
+    The columns may come in any order, and others are left out. A missing
+    column raises ``ValueError``; a value that does not fit its type fails the
+    job. A file whose values hold no line breaks can be read with
+    ``multi_line=False``, which lets Spark split it between tasks.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
+    names = reader.csv(path).columns
+    missing = [c for c in schema.names if c not in names]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    typed = StructType([schema[c] if c in schema.names else StructField(c, StringType()) for c in names])
+    return reader.option("enforceSchema", "false").schema(typed).csv(path).select(*schema.names)
+
+
 def parquet_sink(df: DataFrame, path: str) -> None:
     """Store ``df`` as a Parquet table at ``path``, replacing any previous one in full."""
     df.write.mode("overwrite").parquet(path)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import schemas
+from pricelens.sources.files import csv_source
 
 
 @dataclass(frozen=True)
@@ -23,10 +24,17 @@ class PricingTables:
     competitors: DataFrame
 
 
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One source table, ``{data_dir}/{name}.parquet``, with its declared schema."""
+def read_source(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """One source table, ``{data_dir}/{name}.{fmt}``, with its declared schema.
+
+    ``fmt`` is ``"parquet"`` or ``"csv"`` (see :func:`~pricelens.sources.files.csv_source`,
+    also for ``multi_line``).
+    """
     schema = schemas.SOURCE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.{fmt}"
+    if fmt == "csv":
+        return csv_source(spark, path, schema, multi_line)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> PricingTables:

@@ -57,8 +57,6 @@ def _close(a, b, rel: float, abs_: float) -> bool:
         return a == b
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if isinstance(a, str) and isinstance(b, str) and a != b:
-        return _neighbouring_display_texts(a, b)
     return a == b
 
 
@@ -70,12 +68,15 @@ def _display_number(text: str) -> float | None:
         return None
 
 
-def _neighbouring_display_texts(a: str, b: str) -> bool:
-    """Two-decimal display texts one cent apart: the value sat on a rounding
-    boundary, where either text is right."""
+def either_text_is_right(a, b, row: Sequence) -> bool:
+    """Two display texts one hundredth apart, with a value of the row halfway between them."""
+    if not (isinstance(a, str) and isinstance(b, str)) or (a[:1] == "$") != (b[:1] == "$"):
+        return False
     x, y = _display_number(a), _display_number(b)
-    same_kind = a.startswith("$") == b.startswith("$") and a.endswith("%") == b.endswith("%")
-    return same_kind and x is not None and y is not None and abs(x - y) <= 0.01 + 1e-9
+    if x is None or y is None or abs(x - y) > 0.01 + 1e-9:
+        return False
+    scale = 1 if a.startswith("$") else 100
+    return any(isinstance(v, float) and abs(v * scale - (x + y) / 2) < 1e-4 for v in row)
 
 
 def assert_same_rows(
@@ -90,4 +91,4 @@ def assert_same_rows(
         e.sort(key=_sort_key)
     for i, (x, y) in enumerate(zip(a, e)):
         assert len(x) == len(y), f"row {i}: width {len(x)} != {len(y)}"
-        assert all(_close(p, q, rel, abs_) for p, q in zip(x, y)), f"row {i}: {x} != {y}"
+        assert all(_close(p, q, rel, abs_) or either_text_is_right(p, q, y) for p, q in zip(x, y)), f"row {i}: {x} != {y}"

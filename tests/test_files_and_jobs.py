@@ -11,8 +11,8 @@ from pyspark.errors import AnalysisException
 from pricelens import schemas
 from pricelens.operators import marts, scoring
 from pricelens.plans import jobs
-from pricelens.sources.files import csv_scan, csv_sink, load_table, optional_scan, read_if_present
-from pricelens.sources.layout import Layout
+from pricelens.sources.files import csv_scan, csv_sink, csv_source, load_table, optional_scan, read_if_present
+from pricelens.sources.layout import SOURCE_NAMES, Layout
 from pricelens.sources.loader import ANALYTICS_FILE, PROCESSED_FILES, STORED_MART, load_analytics
 from tests.compare import assert_same_rows
 
@@ -158,3 +158,41 @@ def test_refresh_stops_at_the_first_failure_and_keeps_later_outputs(spark, sf000
     kept = csv_scan(spark, broken.recommendations, schemas.RECOMMENDATIONS).collect()
     assert_same_rows(kept, saved)
     assert read_if_present(lambda: spark.read.parquet(broken.mart)) is None
+
+
+def test_refresh_from_raw_csv(spark, sf0001):
+    raw, source = new_dir(), _ingested_layout(spark, sf0001)
+    tables = source.read_processed(spark)
+    for name, df in zip(SOURCE_NAMES, (tables.transactions, tables.products, tables.competitors)):
+        csv_sink(df.select(*reversed(df.columns)), f"{raw}/{name}.csv")
+    layout = Layout(os.path.join(new_dir(), "deploy"))
+    jobs.raw_ingest(spark, raw, layout, echo=False, fmt="csv")
+    assert_same_rows(jobs.pricing_refresh(spark, layout).collect(), jobs.pricing_refresh(spark, source).collect())
+    saved = jobs.pricing_refresh(spark, layout, true_totals=True)
+    assert_same_rows(saved.collect(), scoring.recommend_price(marts.product_metrics(tables)).collect())
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_source_rejects_what_does_not_fit(spark, multi_line):
+    # Made-up deliveries: columns out of order with one too many, a bad price, and a missing column.
+    files = {
+        "good": "list_price,extra,category,product_id,product_name\n1.5,x,NA,P1,\"\"\n,,,P2,\n",
+        "bad": "product_id,product_name,category,list_price\nP1,a,b,cheap\n",
+        "short": "product_id,product_name,category\nP1,a,b\n",
+    }
+    folder = new_dir()
+    for name, text in files.items():
+        with open(f"{folder}/{name}.csv", "w") as fh:
+            fh.write(text)
+    rows = csv_source(spark, f"{folder}/good.csv", schemas.PRODUCTS, multi_line).collect()
+    assert [tuple(r) for r in rows] == [("P1", "", "NA", 1.5), ("P2", None, None, None)]
+    with pytest.raises(Exception, match="cheap|MALFORMED"):
+        csv_source(spark, f"{folder}/bad.csv", schemas.PRODUCTS, multi_line).collect()
+    with pytest.raises(ValueError, match="list_price"):
+        csv_source(spark, f"{folder}/short.csv", schemas.PRODUCTS, multi_line)
+
+
+def test_display_texts_may_only_differ_on_a_rounding_boundary():
+    assert_same_rows([(0.125, "$0.12")], [(0.125, "$0.13")])
+    with pytest.raises(AssertionError):
+        assert_same_rows([(0.127, "$0.12")], [(0.127, "$0.13")])
