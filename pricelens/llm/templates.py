@@ -76,7 +76,7 @@ class _Words(dict):
 
 
 _WORDS = _Words()
-_MAX_WORDS = 400_000
+_MAX_WORDS = 200_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -15,7 +15,13 @@ from array import array
 from functools import lru_cache
 
 #: Pieces remembered per worker; the frequent ones come up first and stay.
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 500_000
+
+#: Characters of a remembered piece at most: a text without spaces is one piece.
+MAX_PIECE = 64
+
+#: Pieces encoded at once; the tokenizer's results are much larger than the ids.
+_CHUNK = 4096
 
 #: A space between white space: the tokenizer would keep such runs together.
 _RUN_OF_SPACE = re.compile(r"\s \s|\s \Z|\0")
@@ -39,15 +45,16 @@ class Encoder:
         pieces = [[t] if _RUN_OF_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
         known = self.known
         new = list({p for parts in pieces for p in parts if p not in known})
-        ids = (
-            array("I", e.ids).tobytes()
-            for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        )
-        fresh = dict(zip(new, ids, strict=True))
-        if len(known) < MAX_KNOWN:
-            known.update(fresh)
-            return [b"".join(map(known.__getitem__, parts)) for parts in pieces]
-        return [b"".join([known.get(p) or fresh.get(p, b"") for p in parts]) for parts in pieces]
+        for start in range(0, len(new), _CHUNK):
+            some = new[start : start + _CHUNK]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            known.update(zip(some, (array("I", e.ids).tobytes() for e in found), strict=True))
+        encoded = [b"".join(map(known.__getitem__, parts)) for parts in pieces]
+        full = len(known) - len(new) >= MAX_KNOWN
+        for piece in new:
+            if full or len(piece) > MAX_PIECE:
+                del known[piece]
+        return encoded
 
 
 @lru_cache(maxsize=2)
