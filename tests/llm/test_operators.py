@@ -170,6 +170,34 @@ def test_later_copies_of_passages_lose_their_sentences(spark):
     assert {i: (r.n_removed, r.text) for i, r in got.items()} == {2: (3, "Other words. The end.")}
 
 
+@pytest.mark.parametrize(
+    "passage",
+    [
+        "one sentence of more than ten words that is the whole text",
+        " ".join(f"word{k}" for k in range(300)),
+        "他昨天在城里买了三本新书。今天早上他把书送给了朋友。",
+        "".join(chr(0x0E01 + k * k % 43) + chr(0x0E01 + k // 7) for k in range(200)),
+        '"We left the old house early today." (Nobody had seen us go.) "It rained all day."',
+        "One two three four five. Six seven eight nine ten. The end now.",
+        "x" * 1_200,
+    ],
+)
+def test_later_copies_go_whatever_ends_their_sentences(spark, passage):
+    got = by_id(sentence_spans.without_repeats(spark.createDataFrame([(1, passage), (2, passage)], "doc_id long, text string")))
+    assert {i: r.text for i, r in got.items()} == {2: ""}
+
+
+def test_passages_inside_endless_sentences_are_found(spark):
+    # Text without punctuation, made up for the test.
+    shared = [f"shared{k}" for k in range(100)]
+    rows = [(i, " ".join([f"own{i}x{k}" for k in range(50)] + shared + [f"end{i}x{k}" for k in range(50)])) for i in (1, 2)]
+    got = by_id(sentence_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert set(got) == {2}
+    left = got[2].text.split()
+    assert [w for w in left if w not in shared] == [w for w in rows[1][1].split() if w not in shared]
+    assert len(left) <= 100 + 2 * sentence_spans.CUT_WORDS
+
+
 def test_mix_keeps_every_document_and_the_limit(docs):
     mixed = mixing.mix(docs, max_repeats=2.0)
     assert {r.doc_id for r in mixed.collect()} == set(range(len(TEXTS)))
