@@ -163,6 +163,14 @@ def test_changed_numbers_and_names_are_found(spark):
     assert templates.contaminated(clash, bench).isEmpty()
 
 
+def test_items_without_a_telling_template_are_found_word_for_word(spark):
+    items = ["WHICH RIVER FLOWS THROUGH THE OLD TOWN", "The Old Man And The Sea By Night", "3 5 8 13 21 34 55"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    rows = [(i, f"we read: {t} and went on") for i, t in enumerate(items)] + [(8, "4 6 9 14 22 35 56"), (9, "ANY OTHER WORDS IN CAPITALS GO HERE")]
+    got = templates.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.verbatim) for r in got) == [(0, 0, True), (1, 1, True), (2, 2, True)]
+
+
 def test_later_copies_of_passages_lose_their_sentences(spark):
     passage = "One two three four five six seven. Eight nine ten eleven twelve. Thirteen fourteen fifteen sixteen seventeen."
     rows = [(1, f"Start here. {passage}"), (2, f"Other words. {passage} The end."), (3, "Yes. No."), (4, "Yes. No."), (5, None)]
