@@ -181,13 +181,14 @@ def contaminated(
         distinct.where(F.pmod("hash", F.lit(passes)) == k).toPandas()["hash"].to_numpy(dtype=np.int64)
         for k in range(passes)
     )
+    # Each pass is stored before the next block is fetched, so only one block is held at a time.
     found = reduce(
         DataFrame.unionByName,
-        (_window_rows(docs, id_col, text_col, np.sort(block.view(np.uint64))) for block in blocks),
+        (materialize(_window_rows(docs, id_col, text_col, np.sort(block.view(np.uint64))), "windows") for block in blocks),
     )
     of_items = items.select("hash", "plain", F.col("id").alias("item"), F.col("start").alias("item_start"), F.col("slots").alias("item_slots"))
     aligned = (
-        materialize(found.drop("plain"), "windows")
+        found.drop("plain")
         .join(of_items, "hash")
         .withColumn("shift", F.when(~F.col("plain"), F.col("start") - F.col("item_start")))
         .select("id", "item", "plain", "shift", "item_start", F.arrays_zip("item_slots", "slots").alias("slots"))

@@ -171,6 +171,18 @@ def test_items_without_a_telling_template_are_found_word_for_word(spark):
     assert sorted((r.doc_id, r.item_id, r.verbatim) for r in got) == [(0, 0, True), (1, 1, True), (2, 2, True)]
 
 
+def test_a_large_benchmark_is_held_one_block_at_a_time(spark, monkeypatch):
+    steps, scan, store = [], templates._window_rows, templates.materialize
+    monkeypatch.setattr(templates, "MAX_WINDOWS", 15)
+    monkeypatch.setattr(templates, "_window_rows", lambda *a: steps.append("scan") or scan(*a))
+    monkeypatch.setattr(templates, "materialize", lambda *a: steps.append("store") or store(*a))
+    text = " ".join(WORDS[:25])
+    docs = spark.createDataFrame([(1, f"so {text} and on"), (2, "other words")], "doc_id long, text string")
+    got = templates.contaminated(docs, spark.createDataFrame([(7, text)], "item_id int, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.share) for r in got] == [(1, 7, 1.0)]
+    assert len(steps) > 4 and steps == ["scan", "store"] * (len(steps) // 2)
+
+
 def test_later_copies_of_passages_lose_their_sentences(spark):
     passage = "One two three four five six seven. Eight nine ten eleven twelve. Thirteen fourteen fifteen sixteen seventeen."
     rows = [(1, f"Start here. {passage}"), (2, f"Other words. {passage} The end."), (3, "Yes. No."), (4, "Yes. No."), (5, None)]
