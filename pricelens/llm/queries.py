@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pricelens.llm import (
     line_labels,
     mixing,
+    phrases,
     quality_ranker,
     secret_ledger,
     sentence_spans,
+    set_join,
     simhash,
     suffix_index,
     templates,
+    token_alignment,
     token_counts,
     token_store,
 )
@@ -94,9 +97,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def tokenizer_file() -> str:
-    """The tokenizer of the corpus, from the folder that ``TOKENIZER_DIR`` names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer, by default that of the corpus, from the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_length_sums(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,3 +134,19 @@ def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The training mix: every document with its passes and their order."""
     mixed = mixing.mix(table(spark, folder, "documents"), max_repeats=MAX_REPEATS)
     return mixed.select("doc_id", "source", "mix_epoch", "mix_order")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how usual its pairs are."""
+    docs = table(spark, folder, "documents")
+    return token_alignment.align(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words occur together more often than apart."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return set_join.similar_documents(table(spark, folder, "documents"))
