@@ -42,7 +42,7 @@ NO_LANGUAGE = "und"
 BITMAP_BITS = 1 << 26
 
 #: Words counted together before their phrases are written out.
-CHUNK_WORDS = 3_000_000
+CHUNK_WORDS = 800_000
 
 #: Parts of a language ranked apart before its best phrases meet.
 RANKING_PARTS = 64
