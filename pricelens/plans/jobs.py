@@ -4,7 +4,8 @@
 (``pricing_refresh``); the served table reads the stored mart and the saved
 recommendations. Every job writes below a :class:`~pricelens.sources.layout.Layout`
 and replaces its output in full, so a rerun, including one after a failed
-run, gives the same outputs. A failing step raises and leaves the outputs of
+run, gives the same outputs. Readers keep the previous output until the new
+one is complete. A failing step raises and leaves its own output and those of
 later steps as they were.
 """
 
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelens import schemas
+from pricelens.operators.cleaning import clean_mart, labelled_catalog, labelled_quotes, labelled_sales, quarantined
 from pricelens.operators.marts import pricing_mart, product_metrics
 from pricelens.operators.quality import quality_report
 from pricelens.operators.scoring import recommend_price
 from pricelens.operators.serving import served_table
-from pricelens.sources.files import csv_scan, csv_sink, optional_scan, parquet_sink
+from pricelens.session import materialize
+from pricelens.sources.files import csv_scan, csv_sink, optional_scan, parquet_scan, parquet_sink
 from pricelens.sources.layout import SOURCE_NAMES, Layout
 from pricelens.sources.loader import PROCESSED_FILES, load_analytics
 from pricelens.sources.tables import PricingTables, read_source
@@ -67,7 +70,7 @@ def raw_ingest(
             source.limit(preview_rows).show(truncate=False)
         seen = Observation(f"ingest_{name}")
         parquet_sink(source.observe(seen, F.count(F.lit(1)).alias("rows")), layout.processed(name))
-        written = spark.read.parquet(layout.processed(name)).count()
+        written = parquet_scan(spark, layout.processed(name)).count()
         report.append((name, int(seen.get["rows"]), int(written)))
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint")
 
@@ -117,12 +120,12 @@ def mart_build(spark: SparkSession, layout: Layout) -> DataFrame:
     # id range, so a lookup by id reads only the row groups that can hold it.
     mart = pricing_mart(staged).repartitionByRange("product_id").sortWithinPartitions("product_id")
     parquet_sink(mart, layout.mart)
-    return spark.read.parquet(layout.mart)
+    return stored_mart(spark, layout)
 
 
 def stored_mart(spark: SparkSession, layout: Layout) -> DataFrame:
     """The whole stored mart."""
-    return spark.read.parquet(layout.mart)
+    return parquet_scan(spark, layout.mart)
 
 
 def mart_quality_tests(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -153,6 +156,36 @@ class QualityGateError(RuntimeError):
     """The stored mart broke a column rule and the refresh was asked to stop."""
 
 
+def _require_quality(mart: DataFrame) -> None:
+    """Raise unless ``mart`` keeps all five column rules."""
+    failed = quality_report(mart).where(~F.col("passed"))
+    broken = [f"{r.rule}({r.column_name})={r.failures}" for r in failed.collect()]
+    if broken:
+        raise QualityGateError("stored mart breaks " + ", ".join(broken))
+
+
+def clean_mart_build(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Clean the processed copies, set aside what cannot be used, and store a mart of the rest.
+
+    Writes a cleaned copy of each source and the quarantined rows with their
+    source and reason. The new mart replaces the stored one only if it keeps
+    all column rules. Returns the stored mart read back.
+    """
+    tables = layout.read_processed(spark)
+    catalog = materialize(labelled_catalog(tables.products), "labelled-products")
+    labelled = {
+        "transaction_lines": materialize(labelled_sales(tables.transactions, catalog), "labelled-sales"),
+        "products": catalog,
+        "competitor_quotes": materialize(labelled_quotes(tables.competitors, catalog), "labelled-quotes"),
+    }
+    for name, rows in labelled.items():
+        parquet_sink(rows.where(F.col("reason").isNull()).drop("reason"), layout.cleaned(name))
+    parquet_sink(quarantined(labelled), layout.quarantine)
+    mart = clean_mart(layout.read_cleaned(spark)).repartitionByRange("product_id").sortWithinPartitions("product_id")
+    parquet_sink(mart, layout.mart, check=_require_quality)
+    return stored_mart(spark, layout)
+
+
 def pricing_refresh(
     spark: SparkSession, layout: Layout, quality_gate: bool = False, true_totals: bool = False
 ) -> DataFrame:
@@ -166,12 +199,11 @@ def pricing_refresh(
     """
     mart_build(spark, layout)
     if quality_gate:
-        failed = mart_quality_tests(spark, layout).where(~F.col("passed"))
-        broken = [f"{r.rule}({r.column_name})={r.failures}" for r in failed.collect()]
-        if broken:
-            raise QualityGateError("stored mart breaks " + ", ".join(broken))
+        _require_quality(stored_mart(spark, layout))
     if true_totals:
-        csv_sink(recommend_price(product_metrics(layout.read_processed(spark))), layout.recommendations)
+        # Stored, as scoring reads its input twice: its rows, and their category means.
+        metrics = materialize(product_metrics(layout.read_processed(spark)), "metrics")
+        csv_sink(recommend_price(metrics), layout.recommendations)
         return csv_scan(spark, layout.recommendations, schemas.RECOMMENDATIONS)
     return pricing_model_run(spark, layout)
 

@@ -364,6 +364,13 @@ def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.mart_build(spark, layout)
 
 
+def clean_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart of the cleaned sources: one row per sold catalog product, with all column rules kept."""
+    layout = Layout(fresh_dir(spark, "deployment"))
+    jobs.raw_ingest(spark, data_dir, layout, echo=False)
+    return jobs.clean_mart_build(spark, layout)
+
+
 def mart_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five column rules on the stored mart."""
     layout = Layout(fresh_dir(spark, "deployment"))

@@ -1,4 +1,7 @@
-"""Headed CSV and Parquet files: typed reads, overwriting writes, optional reads.
+"""Headed CSV and Parquet files: typed reads, writes that replace, optional reads.
+
+Writes publish a new version and leave the previous one readable until it is
+complete (see :mod:`pricelens.sources.versions`); reads find the current one.
 
 CSV is written so that it reads back unchanged: NULL is an empty unquoted
 field and an empty string a quoted ``""``; leading and trailing spaces are
@@ -15,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from pricelens.sources.versions import current_path, publish
+
 # On write, NULL is an empty unquoted field and "" is written quoted.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -43,8 +48,8 @@ CSV_READ_OPTIONS = {
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headed CSV folder at ``path``, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Publish ``df`` as a headed CSV table at ``path``, replacing the previous one in full."""
+    publish(df.sparkSession, path, df.write.options(**CSV_WRITE_OPTIONS).csv)
 
 
 def csv_scan(
@@ -61,7 +66,7 @@ def csv_scan(
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    df = reader.csv(path)
+    df = reader.csv(current_path(spark, path))
     if null_tokens:
         df = df.select(
             *[
@@ -80,6 +85,7 @@ def csv_source(spark: SparkSession, path: str, schema: StructType, multi_line: b
     job. A file whose values hold no line breaks can be read with
     ``multi_line=False``, which lets Spark split it between tasks.
     """
+    path = current_path(spark, path)
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
     names = reader.csv(path).columns
     missing = [c for c in schema.names if c not in names]
@@ -89,9 +95,20 @@ def csv_source(spark: SparkSession, path: str, schema: StructType, multi_line: b
     return reader.option("enforceSchema", "false").schema(typed).csv(path).select(*schema.names)
 
 
-def parquet_sink(df: DataFrame, path: str) -> None:
-    """Store ``df`` as a Parquet table at ``path``, replacing any previous one in full."""
-    df.write.mode("overwrite").parquet(path)
+def parquet_sink(df: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> None:
+    """Publish ``df`` as a Parquet table at ``path``, replacing the previous one in full.
+
+    If ``check`` raises on the written rows, the previous table stays.
+    """
+    spark = df.sparkSession
+    look = check and (lambda folder: check(spark.read.parquet(folder)))
+    publish(spark, path, df.write.parquet, look)
+
+
+def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The Parquet table last published at ``path``, or an ordinary Parquet folder."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(current_path(spark, path))
 
 
 def is_missing_path(err: AnalysisException) -> bool:
@@ -120,10 +137,6 @@ def load_table(
 ) -> DataFrame:
     """Read a headed CSV (or Parquet with ``fmt="parquet"``) and register it as
     the temporary view ``name`` for SQL text; returns the DataFrame."""
-    if fmt == "parquet":
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-    else:
-        df = csv_scan(spark, path, schema)
+    df = (parquet_scan if fmt == "parquet" else csv_scan)(spark, path, schema)
     df.createOrReplaceTempView(name)
     return df

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from pricelens import schemas
 from pricelens.operators.marts import collapse_quotes, product_metrics
-from pricelens.sources.files import csv_scan, read_if_present
+from pricelens.session import materialize
+from pricelens.sources.files import csv_scan, parquet_scan, read_if_present
 from pricelens.sources.layout import Layout
 
 STORED_MART = "stored_mart"
@@ -39,10 +40,11 @@ def read_analytics_file(spark: SparkSession, path: str) -> DataFrame:
 
 def load_analytics(spark: SparkSession, layout: Layout) -> LoadedInputs:
     """The first available pricing input under ``layout``."""
-    mart = read_if_present(lambda: spark.read.parquet(layout.mart))
+    mart = read_if_present(lambda: parquet_scan(spark, layout.mart))
     if mart is not None:
         return LoadedInputs(STORED_MART, mart)
     analytics = read_if_present(lambda: read_analytics_file(spark, layout.analytics_file))
     if analytics is not None:
         return LoadedInputs(ANALYTICS_FILE, collapse_quotes(analytics))
-    return LoadedInputs(PROCESSED_FILES, product_metrics(layout.read_processed(spark)))
+    # Stored, as scoring reads its input twice: its rows, and their category means.
+    return LoadedInputs(PROCESSED_FILES, materialize(product_metrics(layout.read_processed(spark)), "metrics"))
