@@ -10,9 +10,9 @@ functions by its own path, and every class in it moves on to the node of its
 least shingle under each. Similar classes mostly move together, others part
 quickly. All classes of a node are first compared with one of them, its
 leader, which ties large groups of copies together in a linear number of
-comparisons. Where a node still holds several groups, a small node compares
-all its members across groups, and a large one branches again. At the last
-level every node counts as small, so none is left out. The number of trees
+comparisons. Then the members outside a node's largest group are compared with
+all others, if they are few; if they are many, the node branches again. At the
+last level every node is compared, so none is left out. The number of trees
 follows from the wanted recall.
 
 Sketches only choose what to compare: every link is confirmed on full sets.
@@ -44,8 +44,8 @@ SKETCH = 128
 #: similarity 0.8 differ in 13 on average; more than this happens once in ten million.
 MAX_DIFFERENT = 33
 
-#: Members up to which a node compares all across its groups.
-SMALL_NODE = 32
+#: Members outside a node's largest group up to which they are compared with all others.
+SMALL_NODE = 64
 
 #: Levels of a tree at most.
 MAX_LEVELS = 8
@@ -154,6 +154,7 @@ class _Join:
         self.texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
         self.classes, self.shingle_words, self.percent = classes, shingle_words, percent
         self.links: list[DataFrame] = []
+        self.groups = classes.select("set_id", F.col("set_id").alias("group"))
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         """``(set_id, shingles)`` of the classes in ``wanted``, from one text of each."""
@@ -168,45 +169,50 @@ class _Join:
         return map_batches(texts.select("text"), run, "set_id binary, shingles array<long>")
 
     def confirm(self, pairs: DataFrame) -> None:
-        """Add the pairs ``(a, b)`` whose full sets are similar enough to the links."""
+        """Link the pairs ``(a, b)`` whose full sets are similar enough, and join their groups."""
         pairs = materialize(pairs.distinct(), "pairs")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         sets = materialize(self._sets(ends), "sets")
         both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
         shared = F.size(F.array_intersect("of_a", "of_b"))
         union = F.size("of_a") + F.size("of_b") - shared
-        self.links.append(materialize(both.where(100 * shared >= self.percent * union).select("a", "b"), "similar"))
-
-    def groups(self) -> DataFrame:
-        """``(set_id, group)`` of every class with a link."""
-        links = reduce(DataFrame.unionByName, self.links)
-        return materialize(connected_components(links, "a", "b").toDF("set_id", "group"), "groups")
+        found = materialize(both.where(100 * shared >= self.percent * union).select("a", "b"), "similar")
+        if found.isEmpty():
+            return
+        self.links.append(found)
+        grouped = connected_components(reduce(DataFrame.unionByName, self.links), "a", "b").toDF("set_id", "found")
+        self.groups = materialize(
+            self.classes.select("set_id").join(grouped, "set_id", "left")
+            .select("set_id", F.coalesce("found", "set_id").alias("group")),
+            "groups",
+        )
 
 
 def _grow(join: _Join, similarity: float, recall: float) -> None:
     """Grow all trees level by level and confirm the pairs that meet."""
-    bits = join.classes.select("set_id", F.struct("set_id", "bits_a", "bits_b").alias("x"))
+    classes = join.classes.select("set_id", "bits_a", "bits_b")
     level = _branch(join.classes, similarity, roots=trees_for(similarity, recall))
     for depth in range(1, MAX_LEVELS + 1):
-        members = materialize(level.join(bits, "set_id").select("node", "x"), "members")
+        known = classes.join(join.groups, "set_id").select("set_id", F.struct("set_id", "bits_a", "bits_b", "group").alias("x"))
+        members = materialize(level.join(known, "set_id").select("node", "x"), "members")
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("x").alias("leader")).where("size > 1")
         members = materialize(members.join(nodes, "node"), "members")
-        led = members.where((F.col("x.set_id") != F.col("leader.set_id")) & _alike("x", "leader"))
+        led = members.where((F.col("x.group") != F.col("leader.group")) & _alike("x", "leader"))
         join.confirm(led.select(F.col("leader.set_id").alias("a"), F.col("x.set_id").alias("b")))
 
-        grouped = members.select("node", "size", "x", F.col("x.set_id").alias("set_id")).join(join.groups(), "set_id", "left")
-        grouped = grouped.withColumn("group", F.coalesce("group", "set_id"))
-        mixed = grouped.groupBy("node").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h")
-        open_nodes = materialize(grouped.join(mixed.select("node"), "node", "left_semi"), "open-nodes")
-
-        small = F.lit(True) if depth == MAX_LEVELS else F.col("size") <= SMALL_NODE
-        rows = open_nodes.where(small).select("node", "x", "group")
-        met = rows.join(rows.toDF("node", "y", "other"), "node").where(
-            (F.col("x.set_id") < F.col("y.set_id")) & (F.col("group") != F.col("other")) & _alike("x", "y")
+        rows = members.select("node", "x", F.col("x.set_id").alias("set_id")).join(join.groups, "set_id")
+        sizes = rows.groupBy("node", "group").agg(F.count("*").alias("size")).groupBy("node").agg(
+            F.max_by("group", "size").alias("main"), (F.sum("size") - F.max("size")).alias("outside")
         )
-        join.confirm(met.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
+        rows = materialize(rows.join(sizes.where("outside > 0"), "node"), "open-nodes")
+
+        few = F.lit(True) if depth == MAX_LEVELS else F.col("outside") <= SMALL_NODE
+        outsiders = rows.where(few & (F.col("group") != F.col("main"))).select("node", "x", "group")
+        others = rows.where(few).select("node", F.col("x").alias("y"), F.col("group").alias("other"))
+        met = outsiders.join(others, "node").where((F.col("group") != F.col("other")) & _alike("x", "y"))
+        join.confirm(met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
 
-        large = open_nodes.where(~small).select("node", "set_id")
+        large = rows.where(~few).select("node", "set_id")
         if large.isEmpty():
             return
         level = _branch(large.join(join.classes.select("set_id", "tokens"), "set_id"), similarity)
@@ -235,8 +241,7 @@ def similar_documents(
     )
     join = _Join(docs, classes, text_col, shingle_words, percent)
     _grow(join, percent / 100, recall)
-    named = classes.select("set_id", "first").join(join.groups(), "set_id", "left")
-    named = named.withColumn("group", F.coalesce("group", "set_id"))
+    named = classes.select("set_id", "first").join(join.groups, "set_id")
     least = named.groupBy("group").agg(F.min("first").alias("component_id"))
     found = worded.join(named.join(least, "group").select("set_id", "component_id"), "set_id")
     alone = rows.where("n_shingles = 0").withColumn("component_id", F.col(id_col))

@@ -25,7 +25,7 @@ def compared(texts, percent=80):
     return [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
-@pytest.mark.parametrize("small_node", [32, 2])
+@pytest.mark.parametrize("small_node", [64, 2])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, small_node):
     monkeypatch.setattr(set_join, "SMALL_NODE", small_node)  # with 2, trees grow deep
     rng = random.Random(11)
