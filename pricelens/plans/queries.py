@@ -18,6 +18,7 @@ from pricelens.session import fresh_dir, materialize
 from pricelens.sources.files import csv_scan, csv_sink
 from pricelens.sources.layout import Layout
 from pricelens.sources.tables import read_source, read_tables
+from pricelens.streaming.ledger import StreamedLedger
 from pricelens.streaming.marts import MART, METRICS, IncrementalMart, IncrementalQuoteMeans, read_stream
 
 
@@ -466,6 +467,13 @@ def streaming_quote_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.current(spark)
 
 
+def corrected_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True units and revenue per product, with repeats, voids and corrections settled as they stream in."""
+    ledger = StreamedLedger(fresh_dir(spark, "stream-ledger"))
+    ledger.start(read_stream(spark, f"{data_dir}/transaction_lines.parquet", "transaction_lines")).awaitTermination()
+    return ledger.current(spark)
+
+
 # Monitoring
 
 
