@@ -5,7 +5,10 @@ placeholders, all other words lose case and outer punctuation. Windows of
 template words are hash-joined between benchmark and documents. A document
 holds an item when enough of the item's windows occur in it and its slots are
 consistent: along one alignment, equal values of the item must have become
-equal values in the document.
+equal values in the document. The windows found must also cover enough of the
+item's words: a usual opening such as "what is the sum of" may hold all telling
+windows of an item that is mostly numbers. Such an item is found only with its
+own numbers.
 
 Templates say little about items in capitals or title case, or made mostly of
 numbers. So windows of the plain words, numbers included and in lower case, are
@@ -36,7 +39,7 @@ WINDOW = 5
 #: Words of a window that must be words, not placeholders.
 MIN_LITERALS = 3
 
-#: Share of an item's windows a document must hold.
+#: Share of an item's windows a document must hold, and of its words that they must cover.
 MIN_SHARE = 0.5
 
 #: Benchmark windows sent to the tasks at once (8 bytes each); a larger benchmark takes several passes.
@@ -175,6 +178,7 @@ def contaminated(
     """
     items = materialize(_window_rows(benchmark, item_id_col, item_text_col, None).distinct(), "items")
     sizes = items.groupBy(F.col("id").alias("item"), "plain").agg(F.count_distinct("start").alias("windows"))
+    lengths = items.where("plain").groupBy(F.col("id").alias("item")).agg((F.max("start") + WINDOW).alias("words"))
     distinct = items.select("hash").distinct()
     passes = 1 + distinct.count() // MAX_WINDOWS
     blocks = (
@@ -203,13 +207,16 @@ def contaminated(
     consistent = alignments.where(F.size("slots") == F.size(values)).withColumn(
         "same", F.forall("slots", lambda s: s["item_slots"] == s["slots"])
     )
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + WINDOW - 1))))
     return (
         consistent.select("id", "item", "plain", "same", F.explode("starts").alias("start"))
         .groupBy("id", "item", "plain")
-        .agg(F.count_distinct("start").alias("windows_found"), F.every("same").alias("verbatim"))
+        .agg(F.collect_set("start").alias("starts"), F.every("same").alias("verbatim"))
         .join(sizes, ["item", "plain"])
+        .join(lengths, "item")
+        .withColumn("windows_found", F.size("starts").cast("long"))
         .withColumn("share", F.col("windows_found") / F.col("windows"))
-        .where(F.col("share") >= MIN_SHARE)
+        .where((F.col("share") >= MIN_SHARE) & (F.size(covered) >= MIN_SHARE * F.col("words")))
         .withColumn("verbatim", F.col("verbatim") & (~F.col("plain") | (F.col("share") == 1)))
         .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_id_col))
         .agg(F.min_by(F.struct("windows_found", "share", "verbatim"), "plain").alias("best"))

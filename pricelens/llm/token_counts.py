@@ -74,7 +74,8 @@ def suffix_sums(histogram: DataFrame) -> DataFrame:
         "documents_from",
         "tokens_from",
         (F.col("all_tokens") - F.col("tokens_from") + F.col("length") * F.col("documents_from")).alias("truncated_tokens"),
-        (1 - (F.col("documents_from") - F.col("documents")) / F.col("all_documents")).alias("share_up_to"),
+        # One division of whole counts, so that a share such as 0.1 compares exactly.
+        ((F.col("all_documents") - F.col("documents_from") + F.col("documents")) / F.col("all_documents")).alias("share_up_to"),
     )
 
 

@@ -163,6 +163,23 @@ def test_changed_numbers_and_names_are_found(spark):
     assert templates.contaminated(clash, bench).isEmpty()
 
 
+def test_a_usual_opening_is_no_leak(spark):
+    item = "What is the sum of 12, 13, 14, 15, 16, 17, 18, 19, 20 and 21?"
+    changed = "What is the sum of 32, 33, 34, 35, 36, 37, 38, 39, 40 and 41?"
+    other = "How many apples does Tom have if he buys 3 bags of 12 apples each?"
+    rows = [(1, "Tell me, what is the sum of 3 and 4?"), (2, f"First. {item} Then."), (3, changed.replace("32", "5")),
+            (4, "How many apples does Ann have if he buys 7 bags of 15 apples each?"), (5, "How many apples does it take?")]
+    bench = spark.createDataFrame([(7, item), (8, other)], "item_id int, text string")
+    got = templates.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(2, 7), (4, 8)}
+
+
+@pytest.mark.parametrize(("share", "length"), [(0.1, 1), (0.3, 3), (0.7, 7), (0.95, 10), (1.0, 10)])
+def test_length_quantiles_are_exact(spark, share, length):
+    sums = token_counts.suffix_sums(token_counts.length_histogram(spark.range(1, 11).toDF("length")))
+    assert sums.agg(token_counts.length_quantile(share)).first()[0] == length
+
+
 def test_items_without_a_telling_template_are_found_word_for_word(spark):
     items = ["WHICH RIVER FLOWS THROUGH THE OLD TOWN", "The Old Man And The Sea By Night", "3 5 8 13 21 34 55"]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
