@@ -1,7 +1,6 @@
 """Every named query with reference SQL returns the rows the SQL states.
 
-The reference statements are written independently of the Spark plans (the
-mart, for instance, as the literal sales-to-quotes join) and run in DuckDB
+The reference statements are written independently of the Spark plans and run in DuckDB
 over the same tables: a regular scale and a copy with NULLs, repeated rows
 and repeated keys.
 """
