@@ -140,11 +140,12 @@ def _branch(members: DataFrame, similarity: float, roots: int = 0) -> DataFrame:
     return map_batches(members.select(*columns), run, "node long, set_id binary").distinct()
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether the sketches of two classes are close enough for a comparison of their sets."""
-    return sum(
-        F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in ("bits_a", "bits_b")
-    ) <= MAX_DIFFERENT
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two classes are close enough in size and sketch for a comparison of their sets."""
+    different = sum(F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in ("bits_a", "bits_b"))
+    sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
+    # Even if one set holds the other, their similarity is at most the ratio of their sizes.
+    return (different <= MAX_DIFFERENT) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
 
 
 class _Join:
@@ -190,14 +191,15 @@ class _Join:
 
 def _grow(join: _Join, similarity: float, recall: float) -> None:
     """Grow all trees level by level and confirm the pairs that meet."""
-    classes = join.classes.select("set_id", "bits_a", "bits_b")
+    sketch_columns = ["set_id", "n_shingles", "bits_a", "bits_b"]
+    classes = join.classes.select(*sketch_columns)
     level = _branch(join.classes, similarity, roots=trees_for(similarity, recall))
     for depth in range(1, MAX_LEVELS + 1):
-        known = classes.join(join.groups, "set_id").select("set_id", F.struct("set_id", "bits_a", "bits_b", "group").alias("x"))
+        known = classes.join(join.groups, "set_id").select("set_id", F.struct(*sketch_columns, "group").alias("x"))
         members = materialize(level.join(known, "set_id").select("node", "x"), "members")
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("x").alias("leader")).where("size > 1")
         members = materialize(members.join(nodes, "node"), "members")
-        led = members.where((F.col("x.group") != F.col("leader.group")) & _alike("x", "leader"))
+        led = members.where((F.col("x.group") != F.col("leader.group")) & _alike("x", "leader", join.percent))
         join.confirm(led.select(F.col("leader.set_id").alias("a"), F.col("x.set_id").alias("b")))
 
         rows = members.select("node", "x", F.col("x.set_id").alias("set_id")).join(join.groups, "set_id")
@@ -209,7 +211,7 @@ def _grow(join: _Join, similarity: float, recall: float) -> None:
         few = F.lit(True) if depth == MAX_LEVELS else F.col("outside") <= SMALL_NODE
         outsiders = rows.where(few & (F.col("group") != F.col("main"))).select("node", "x", "group")
         others = rows.where(few).select("node", F.col("x").alias("y"), F.col("group").alias("other"))
-        met = outsiders.join(others, "node").where((F.col("group") != F.col("other")) & _alike("x", "y"))
+        met = outsiders.join(others, "node").where((F.col("group") != F.col("other")) & _alike("x", "y", join.percent))
         join.confirm(met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
 
         large = rows.where(~few).select("node", "set_id")
@@ -234,7 +236,7 @@ def similar_documents(
     rows = materialize(_sketched(docs, shingle_words, id_col, text_col), "sketches")
     worded = rows.where("n_shingles > 0")
     classes = materialize(
-        worded.groupBy("set_id", "tokens", "bits_a", "bits_b").agg(
+        worded.groupBy("set_id", "n_shingles", "tokens", "bits_a", "bits_b").agg(
             F.min(id_col).alias("first"), F.min("text_key").alias("text_key")
         ),
         "classes",
