@@ -8,6 +8,8 @@ import tempfile
 import pytest
 
 from pricelens.__main__ import main
+from pricelens.plans.jobs import stored_mart
+from pricelens.sources.layout import Layout
 
 
 def test_cli_refresh_serve_and_query(spark, sf0001, capsys):
@@ -17,7 +19,7 @@ def test_cli_refresh_serve_and_query(spark, sf0001, capsys):
     assert main(["query", "top_demand", sf0001, "--rows", "3"]) == 0
     out = os.path.join(root, "report")
     assert main(["query", "scenario_irr", sf0001, "--out", out]) == 0
-    assert spark.read.parquet(out).count() == 21 * spark.read.parquet(os.path.join(root, "mart", "fct_pricing")).count()
+    assert spark.read.parquet(out).count() == 21 * stored_mart(spark, Layout(root)).count()
     assert "product_id" in capsys.readouterr().out
 
 
