@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.operators.market import counted, placed_sales, price_events, price_positions
 from pricelens.operators.rollups import catalog_groups, revenue_rollup
 from pricelens.session import materialize
 from pricelens.sources.tables import PricingTables
@@ -107,43 +108,8 @@ def price_elasticity(transactions: DataFrame) -> DataFrame:
 
 
 def price_position_at_sale(tables: PricingTables) -> DataFrame:
-    """Per product: how its sale prices compared with the market on the day of each sale.
-
-    A line's market price is the lowest quote of the latest day, up to the
-    sale, on which the product was quoted. Lines are first counted by day and
-    price, so the window over a product holds no more rows than it had prices.
-    """
-    sales = (
-        tables.transactions.where("product_id is not null and transaction_date is not null and price is not null")
-        .groupBy("product_id", F.col("transaction_date").alias("day"), "price")
-        .agg(F.count("*").alias("lines"))
-    )
-    market = (
-        tables.competitors.where("product_id is not null and date_scanned is not null and price > 0")
-        .groupBy("product_id", F.col("date_scanned").alias("day"))
-        .agg(F.min("price").alias("quote"))
-    )
-    # Without lines, quotes sort before the sales of their day.
-    known = Window.partitionBy("product_id").orderBy("day", F.col("lines").asc_nulls_first())
-    upto = known.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
-        sales.unionByName(market, allowMissingColumns=True)
-        .withColumn("market", F.last("quote", ignorenulls=True).over(upto))
-        .where("lines is not null")
-    )
-    matched = F.col("market").isNotNull()
-
-    def lines_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
-
-    return placed.groupBy("product_id").agg(
-        F.sum("lines").alias("sale_lines"),
-        lines_where(matched).alias("matched_lines"),
-        lines_where(F.col("price") < F.col("market")).alias("cheaper_lines"),
-        (
-            F.sum(F.when(matched, F.col("price") * F.col("lines"))) / F.sum(F.col("market") * F.col("lines"))
-        ).alias("price_ratio"),
-    )
+    """Per product: how its sale prices compared with the market on the day of each sale."""
+    return price_positions(placed_sales(counted(price_events(tables.transactions, tables.competitors))))
 
 
 def _bin_counts(value: Column) -> Column:

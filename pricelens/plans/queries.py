@@ -20,6 +20,7 @@ from pricelens.sources.layout import Layout
 from pricelens.sources.tables import read_source, read_tables
 from pricelens.streaming.ledger import StreamedLedger
 from pricelens.streaming.marts import MART, METRICS, IncrementalMart, IncrementalQuoteMeans, read_stream
+from pricelens.streaming.quotes import StreamedQuoteMatch
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,6 +475,14 @@ def corrected_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.current(spark)
 
 
+def streamed_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: its sale prices against the quotes of their day, both matched as they stream in."""
+    match = StreamedQuoteMatch(fresh_dir(spark, "stream-match"))
+    lines, quotes = (read_stream(spark, f"{data_dir}/{name}.parquet", name) for name in ("transaction_lines", "competitor_quotes"))
+    match.start(lines, quotes).awaitTermination()
+    return match.positions(spark)
+
+
 # Monitoring
 
 
