@@ -10,25 +10,29 @@ gets as many whole passes over its documents as the budget holds. The rest of
 the budget takes a random permutation of the source's blocks, each a random
 part of its documents, and goes through the last block document by document.
 
+The order of training spreads the budget of every source evenly over the whole
+run, so any stretch of it holds the sources by their weights.
+
 A NULL source is a source of its own. A document without tokens costs nothing
-and passes once, as does every document of a source that has no tokens.
+and passes once, as does every document of a source that has no tokens. Columns
+whose names start with ``mix_`` are replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Rows of the plan, one per source and block, that are worked out on the driver and sent to every task.
-MAX_PLAN_ROWS = 200_000
+from pricelens.session import materialize
+
+#: Blocks of a source, and pieces of the one block that is taken in part.
+BLOCKS = 1024
 
-#: Blocks per source at most.
-MAX_BLOCKS = 1024
+#: Halvings of the exponent's range.
+STEPS = 40
 
 
 def word_count(text: Column) -> Column:
@@ -36,45 +40,81 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def weights_at(shares: np.ndarray, exponent: float) -> np.ndarray:
-    """Normalised weights of sources with the given positive token shares."""
-    powers = shares**exponent
-    return powers / powers.sum()
-
-
-def entropy(weights: np.ndarray) -> float:
-    """Shannon entropy in nats."""
-    return float(-(weights * np.log(weights)).sum())
+def entropy(totals: DataFrame, exponent: float) -> float:
+    """Shannon entropy in nats of the weights of sources with the given positive ``total`` tokens."""
+    power, log = F.pow("total", F.lit(exponent)), F.ln("total")
+    return totals.agg(F.ln(F.sum(power)) - F.lit(exponent) * F.sum(power * log) / F.sum(power)).first()[0]
 
 
-def repeats(shares: np.ndarray, exponent: float) -> float:
-    """Passes over the most repeated source when the least repeated one passes once."""
-    passes = weights_at(shares, exponent) / shares
-    return float(passes.max() / passes.min())
-
-
-def find_exponent(shares: np.ndarray, max_repeats: float | None = None, target_entropy: float | None = None) -> float:
+def find_exponent(totals: DataFrame, max_repeats: float | None = None, target_entropy: float | None = None) -> float:
     """The least exponent within 0 to 1 that keeps to the repetition limit or has no more than the wanted entropy.
 
-    Both measures fall as the exponent grows, so bisection finds it. A target
-    out of reach gives the nearest end.
+    ``totals`` has one row per source, of which none or any number may hold
+    tokens. Repeats are the passes over the most repeated source when the
+    least repeated one passes once. Both measures fall as the exponent grows,
+    so bisection finds it. A target out of reach gives the nearest end.
     """
     if (max_repeats is None) == (target_entropy is None):
         raise ValueError("give either max_repeats or target_entropy")
-    fits: Callable[[float], bool] = (
-        (lambda e: repeats(shares, e) <= max_repeats)
-        if target_entropy is None
-        else (lambda e: entropy(weights_at(shares, e)) <= target_entropy)
-    )
+    sized = totals.where("total > 0")
+    least, most = sized.agg(F.min("total"), F.max("total")).first()
+    if least is None:
+        return 0.0
+
+    def fits(exponent: float) -> bool:
+        if target_entropy is None:
+            return (most / least) ** (1 - exponent) <= max_repeats
+        return entropy(sized, exponent) <= target_entropy
+
     low, high = 0.0, 1.0
     if fits(low):
         return low
-    for _ in range(60):
+    for _ in range(STEPS):
         middle = (low + high) / 2
         low, high = (low, middle) if fits(middle) else (middle, high)
     return high
 
 
+def with_budgets(
+    totals: DataFrame, max_repeats: float | None = None, target_entropy: float | None = None, budget: int | None = None
+) -> DataFrame:
+    """``totals`` with the tokens that the mix takes of each source in ``wanted``.
+
+    Without a ``budget``, the source that repeats least passes exactly once.
+    """
+    exponent = find_exponent(totals, max_repeats, target_entropy)
+    power = F.pow("total", F.lit(exponent))
+    sized = totals.where("total > 0")
+    if budget is None:
+        scale = sized.agg(F.max(F.col("total") / power)).first()[0]
+    else:
+        weights = sized.agg(F.sum(power)).first()[0]
+        scale = weights and budget / weights
+    return totals.withColumn("wanted", F.when(F.col("total") > 0, F.round(power * F.lit(scale))).otherwise(0).cast("long"))
+
+
+def _plan(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Per source and block: its passes, and where it lies in its source's permutation.
+
+    ``mix_left`` is the budget of one more pass over a block that is only taken in part, else NULL.
+    """
+    permuted = Window.partitionBy("mix_source").orderBy(F.xxhash64("mix_source", "mix_block", F.lit(seed)), "mix_block")
+    earlier = F.sum("mix_size").over(permuted.rowsBetween(Window.unboundedPreceding, -1))
+    left = F.expr("wanted % nullif(total, 0)") - F.col("mix_before")
+    return (
+        sizes.withColumn("mix_before", F.coalesce(earlier, F.lit(0)))
+        .join(sources.withColumnRenamed("mix_source", "source"), F.col("mix_source").eqNullSafe(F.col("source")))
+        .select(
+            "mix_source", F.col("mix_block").alias("mix_place"), "mix_size", "mix_before",
+            F.col("total").alias("mix_total"), F.col("wanted").alias("mix_wanted"),
+            F.when(F.col("total") == 0, 1)
+            .otherwise(F.expr("wanted div nullif(total, 0)") + ((left >= F.col("mix_size")) & (left > 0)).cast("int"))
+            .cast("int").alias("mix_passes"),
+            F.when((left > 0) & (left < F.col("mix_size")), left).alias("mix_left"),
+        )
+    )
+
+
 def mix(
     docs: DataFrame,
     max_repeats: float | None = None,
@@ -88,39 +128,30 @@ def mix(
 ) -> DataFrame:
     """The rows of ``docs`` in the mix, repeated where a source passes more than once.
 
-    Adds ``mix_epoch`` (which pass, from 0) and ``mix_order`` (sort by both for
-    the order of training). ``budget`` is the number of tokens of the mix;
+    Adds ``mix_epoch`` (which pass, from 0) and ``mix_order`` (0 to 1; sort by it
+    for the order of training). ``budget`` is the number of tokens of the mix;
     without one, it is the least at which every document occurs.
     """
-    spark = docs.sparkSession
-    sources = docs.select(F.col(source_col).alias("source")).distinct().count()
-    if sources > MAX_PLAN_ROWS:
-        raise ValueError(f"{sources} sources; at most {MAX_PLAN_ROWS} can be mixed")
-    blocks = min(MAX_BLOCKS, MAX_PLAN_ROWS // max(1, sources))
-    place = F.xxhash64(F.col(id_col), F.lit(seed))
-    block = F.pmod(place, F.lit(blocks)).cast("int")
-    sizes = (
-        docs.groupBy(F.col(source_col).alias("mix_source"), block.alias("mix_block"))
-        .agg(F.sum(tokens(F.col(text_col))).alias("size"))
-        .toPandas()
-    )
-    plan = spark.createDataFrame(
-        plan_blocks(sizes, max_repeats, target_entropy, budget, seed),
-        f"mix_source {docs.schema[source_col].dataType.simpleString()}, "
-        "mix_block int, mix_passes int, mix_rank int, mix_left long",
+    docs = docs.drop(*(c for c in docs.columns if c.startswith("mix_")))
+    size = tokens(F.col(text_col))
+    random = F.xxhash64(F.col(id_col), F.lit(seed))
+    block = F.pmod(random, F.lit(BLOCKS)).cast("int")
+    within = F.shiftrightunsigned(random, 12) / F.lit(float(1 << 52))
+    sizes = materialize(
+        docs.groupBy(F.col(source_col).alias("mix_source"), block.alias("mix_block")).agg(F.sum(size).alias("mix_size")),
+        "block-sizes",
     )
-    # The plan has at most MAX_PLAN_ROWS rows.
+    totals = materialize(sizes.groupBy("mix_source").agg(F.sum("mix_size").alias("total")), "source-sizes")
+    plan = materialize(_plan(sizes, with_budgets(totals, max_repeats, target_entropy, budget), seed), "mix-plan")
     planned = docs.withColumn("mix_block", block).join(
-        F.broadcast(plan.withColumnRenamed("mix_block", "plan_block")),
-        F.col(source_col).eqNullSafe(F.col("mix_source")) & (F.col("mix_block") == F.col("plan_block")),
+        plan, F.col(source_col).eqNullSafe(F.col("mix_source")) & (F.col("mix_block") == F.col("mix_place"))
     )
-    within = F.shiftrightunsigned(place, 12) / F.lit(float(1 << 52))
-    order = F.col("mix_rank") + within
-    whole = planned.where("mix_left is null").select(docs["*"], order.alias("mix_order"), "mix_passes")
+    # Tokens that the source has spent in this pass, were its documents all alike.
+    spent = F.col("mix_before") + within * F.col("mix_size")
+    whole = planned.where("mix_left is null").select(docs["*"], spent.alias("mix_spent"), "mix_total", "mix_wanted", "mix_passes")
     # One block per source is taken in part: documents in random order until its budget is spent.
     # It grows with its source, so it is cut into as many pieces again, and no task sums more than one.
-    size = tokens(F.col(text_col))
-    cut = planned.where("mix_left is not null").withColumn("mix_piece", F.floor(within * blocks))
+    cut = planned.where("mix_left is not null").withColumn("mix_piece", F.floor(within * BLOCKS))
     earlier = Window.partitionBy("mix_source").orderBy("mix_piece").rowsBetween(Window.unboundedPreceding, -1)
     pieces = (
         cut.groupBy("mix_source", "mix_piece")
@@ -128,62 +159,26 @@ def mix(
         .select(
             F.col("mix_source").alias("mix_piece_source"),
             F.col("mix_piece").alias("mix_piece_place"),
-            F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("mix_before"),
+            F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("mix_piece_before"),
         )
     )
     so_far = Window.partitionBy("mix_source", "mix_piece").orderBy(within, id_col).rowsBetween(Window.unboundedPreceding, 0)
     part = (
-        # As many rows as the plan has at most.
         cut.join(
-            F.broadcast(pieces),
+            pieces,
             F.col("mix_source").eqNullSafe(F.col("mix_piece_source")) & (F.col("mix_piece") == F.col("mix_piece_place")),
         )
-        .withColumn("mix_spent", F.col("mix_before") + F.sum(size).over(so_far) - size)
+        .withColumn("mix_taken", F.col("mix_piece_before") + F.sum(size).over(so_far) - size)
         .select(
-            *(F.col(c) for c in docs.columns),
-            order.alias("mix_order"),
-            (F.col("mix_passes") + (F.col("mix_spent") < F.col("mix_left")).cast("int")).alias("mix_passes"),
+            *(F.col(c) for c in docs.columns), spent.alias("mix_spent"), "mix_total", "mix_wanted",
+            (F.col("mix_passes") + (F.col("mix_taken") < F.col("mix_left")).cast("int")).alias("mix_passes"),
         )
     )
+    order = (F.col("mix_epoch") * F.col("mix_total") + F.col("mix_spent")) / F.col("mix_wanted")
     return (
         whole.unionByName(part)
         .where("mix_passes > 0")
         .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.col("mix_passes") - 1)))
-        .drop("mix_passes")
+        .withColumn("mix_order", F.when(F.col("mix_total") > 0, order).otherwise(within))
+        .drop("mix_spent", "mix_total", "mix_wanted", "mix_passes")
     )
-
-
-def plan_blocks(
-    sizes: pd.DataFrame, max_repeats: float | None, target_entropy: float | None, budget: int | None, seed: int
-) -> list[tuple]:
-    """``(source, block, passes, rank, left)`` per source and block from their ``size`` in tokens.
-
-    ``rank`` is the block's place in its source's permutation. ``left`` is the
-    budget of one more pass over a block that is only taken in part, else None.
-    """
-    groups = [(name, g) for name, g in sizes.groupby("mix_source", dropna=False, sort=True)]
-    totals = np.array([float(g["size"].sum()) for _, g in groups])
-    holds = totals > 0
-    wanted = np.zeros(len(groups))
-    if holds.any():
-        shares = totals[holds] / totals.sum()
-        weights = weights_at(shares, find_exponent(shares, max_repeats, target_entropy))
-        tokens = float(budget) if budget is not None else float((totals[holds] / weights).max())
-        wanted[holds] = weights * tokens
-    rows: list[tuple] = []
-    rng = np.random.default_rng(seed)
-    for (name, group), total, want in zip(groups, totals, wanted, strict=True):
-        group = group.sort_values("mix_block")
-        rank = rng.permutation(len(group))
-        # A source that should pass once must not lose a document to rounding.
-        passes, rest = divmod(round(want), int(total)) if total else (1, 0)
-        size = group["size"].to_numpy(dtype=np.int64)
-        by_rank = np.argsort(rank)
-        before = np.empty(len(group), dtype=np.int64)
-        before[by_rank] = np.cumsum(size[by_rank]) - size[by_rank]
-        source = None if pd.isna(name) else name
-        for b, r, start, n in zip(group["mix_block"].tolist(), rank.tolist(), before.tolist(), size.tolist(), strict=True):
-            left = rest - start
-            taken = int(passes) + int(left >= n and left > 0)
-            rows.append((source, b, taken, r, left if 0 < left < n else None))
-    return rows

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricelens.session import materialize
 
@@ -52,48 +53,42 @@ RULES = (ASSIGNED, ACCESS_KEY, HEX_STRING, PRIVATE_KEY)
 LEDGER_SCHEMA = "blob string, kind string, version int, spans array<struct<start:int,end:int>>"
 
 
-def matches(text: Column, rule: Rule) -> Column:
-    """The spans ``(start, end)`` of a rule's matches in a text.
+def pieces(text: Column, rule: Rule) -> Column:
+    """The lengths ``(gap, size, value)`` of every match in a text: what lies before it, itself, and its value.
 
-    The text between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+    The text between matches and the matches alternate, so these lengths add up to positions.
     """
     pattern = F.lit(rule.pattern)
     whole = F.regexp_extract_all(text, pattern, F.lit(0))
     value = F.regexp_extract_all(text, pattern, F.lit(rule.value_group))
     between = F.split(text, rule.pattern, -1)
-    pieces = F.zip_with(
+    lengths = F.zip_with(
         F.slice(between, 1, F.size(whole)),
         F.arrays_zip(whole.alias("match"), value.alias("value")),
         lambda gap, m: F.struct(
             F.length(gap).alias("gap"), F.length(m["match"]).alias("size"), F.length(m["value"]).alias("value")
         ),
     )
-    span = "struct<start:int,end:int,value:int>"
-    walked = F.aggregate(
-        pieces,
-        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans")),
-        lambda so_far, p: F.struct(
-            (so_far["at"] + p["gap"] + p["size"]).alias("at"),
-            F.concat(
-                so_far["spans"],
-                F.array(
-                    F.struct(
-                        (so_far["at"] + p["gap"]).alias("start"),
-                        (so_far["at"] + p["gap"] + p["size"]).alias("end"),
-                        p["value"].alias("value"),
-                    )
-                ),
-            ).alias("spans"),
-        ),
-        lambda end: end["spans"],
-    )
-    kept = F.transform(
-        F.filter(walked, lambda s: s["value"] >= rule.min_length),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")),
-    )
     # Most texts hold no secret; a plain search is much cheaper than taking them apart.
-    return F.when(text.rlike(rule.pattern), kept).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
+    return F.when(text.rlike(rule.pattern), lengths).otherwise(F.array().cast("array<struct<gap:int,size:int,value:int>>"))
+
+
+def placed(scans: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``scans`` with the ``spans`` of their matches instead of ``pieces``.
+
+    A running sum over the pieces of a blob gives the positions, in time that
+    grows in line with their number.
+    """
+    upto = Window.partitionBy("blob", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    least = F.create_map(*(x for r in rules for x in (F.lit(r.kind), F.lit(r.min_length))))
+    end = F.sum(F.col("piece.gap") + F.col("piece.size")).over(upto).cast("int")
+    span = F.struct((F.col("end") - F.col("piece.size")).alias("start"), "end")
+    return (
+        scans.select("blob", "kind", "version", F.posexplode_outer("pieces").alias("place", "piece"))
+        .withColumn("end", end)
+        .groupBy("blob", "kind", "version")
+        .agg(F.array_sort(F.collect_list(F.when(F.col("piece.value") >= least[F.col("kind")], span))).alias("spans"))
+    )
 
 
 def address(versions: DataFrame, text_col: str = "text") -> DataFrame:
@@ -117,16 +112,13 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...]
         *(
             F.when(
                 F.array_contains(F.col("todo"), F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"))),
-                F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), matches(F.col(text_col), r).alias("spans")),
+                F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), pieces(F.col(text_col), r).alias("pieces")),
             )
             for r in rules
         )
     )
-    return (
-        todo.where(F.size("todo") > 0)
-        .select("blob", F.explode(F.array_compact(scans)).alias("scan"))
-        .select("blob", "scan.kind", "scan.version", "scan.spans")
-    )
+    found = todo.where(F.size("todo") > 0).select("blob", F.explode(F.array_compact(scans)).alias("scan"))
+    return placed(found.select("blob", "scan.*"), rules)
 
 
 def read_ledger(spark: SparkSession, path: str | None) -> DataFrame:

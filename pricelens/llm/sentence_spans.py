@@ -6,7 +6,8 @@ and then by place; every sentence that lies in a later occurrence is removed.
 
 A run has at least ``MIN_SENTENCES`` sentences and as many more as it takes to
 reach ``MIN_WORDS`` words, so short remarks do not count as repeats on their
-own. A text of a single sentence is a run of its own. One shortest run starts
+own. A text of a single sentence is a run of its own, and so is a whole text of
+``MIN_TEXT_WORDS`` to ``MIN_WORDS`` words, which only goes as a copy. One shortest run starts
 and one ends at every sentence, so a repeated passage that is long enough goes
 as a whole, short sentences at its ends included.
 
@@ -17,8 +18,8 @@ such a sentence may stay.
 
 White space within a sentence does not matter. In scripts written without
 spaces, every character counts as a word. NULL and empty texts have no runs.
-Ids should be unique: rows that share an id count as one document, and a row
-without an id is left alone.
+Rows that share an id are told apart by their texts; rows that agree in both
+count as one document. A row without an id is left alone.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ from pricelens.llm.batches import map_batches, texts_of
 from pricelens.session import materialize
 
 MIN_SENTENCES = 2
-MIN_WORDS = 10
+MIN_WORDS = 15
+MIN_TEXT_WORDS = 10
 
 #: Words of the longest sentence that stays in one piece.
 MAX_WORDS = 40
@@ -103,7 +105,8 @@ def runs_of(text: str) -> list[tuple[int, int, int]]:
     before = list(accumulate(map(len, plain), initial=0))
     least = min(MIN_SENTENCES, len(plain))
     if before[-1] < MIN_WORDS:
-        return []
+        whole = (xxh3_64_intdigest(hashes), 0, len(plain))
+        return [whole] if before[-1] >= MIN_TEXT_WORDS else []
     runs, end = set(), 0
     for start in range(len(plain) - least + 1):
         end = max(end, start + least)
@@ -124,29 +127,30 @@ def runs_of(text: str) -> list[tuple[int, int, int]]:
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, first, size)`` of every run that occurred before, in numbers of sentences."""
+    """``(id, text_key, first, size)`` of every run that occurred before, in numbers of sentences."""
 
     def run(batch: pa.RecordBatch):
-        found = [runs_of(t.decode(errors="replace")) for t in texts_of(batch.column(1))]
+        found = [runs_of(t.decode(errors="replace")) for t in texts_of(batch.column(2))]
         flat = np.array([r for runs in found for r in runs], dtype=np.uint64).reshape(-1, 3)
         owner = np.repeat(np.arange(len(found)), [len(r) for r in found])
-        return [flat[:, 0].view(np.int64) if len(flat) else [], batch.column(0).take(pa.array(owner, pa.int64())), flat[:, 1], flat[:, 2]]
+        owners = [batch.column(c).take(pa.array(owner, pa.int64())) for c in (0, 1)]
+        return [flat[:, 0].view(np.int64) if len(flat) else [], *owners, flat[:, 1], flat[:, 2]]
 
     kind = docs.schema[id_col].dataType.simpleString()
-    known = docs.where(F.col(id_col).isNotNull()).select(id_col, text_col)
-    runs = materialize(map_batches(known, run, f"hash long, id {kind}, first int, size int"), "runs")
+    known = docs.where(F.col(id_col).isNotNull()).select(id_col, F.xxhash64(text_col).alias("text_key"), text_col)
+    runs = materialize(map_batches(known, run, f"hash long, id {kind}, text_key long, first int, size int"), "runs")
     # Stored, so that the join below shuffles both sides afresh and Spark can split a very frequent run.
     origins = materialize(
         runs.groupBy("hash")
-        .agg(F.min(F.struct("id", "first")).alias("origin"), F.count("*").alias("times"))
+        .agg(F.min(F.struct("id", "text_key", "first")).alias("origin"), F.count("*").alias("times"))
         .where("times > 1")
         .drop("times"),
         "origins",
     )
     return (
         runs.join(origins, "hash")
-        .where((F.col("id") != F.col("origin.id")) | (F.col("first") != F.col("origin.first")))
-        .select(F.col("id").alias(id_col), "first", "size")
+        .where(F.struct("id", "text_key", "first") != F.col("origin"))
+        .select(F.col("id").alias(id_col), "text_key", "first", "size")
     )
 
 
@@ -156,7 +160,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``text`` is what is left of the document; all other documents stay as they are.
     The parts of an overlong sentence count as sentences.
     """
-    spans = repeated_spans(docs, id_col, text_col).groupBy(id_col).agg(F.collect_list(F.struct("first", "size")).alias("spans"))
+    found = repeated_spans(docs, id_col, text_col)
+    spans = found.groupBy(id_col, "text_key").agg(F.collect_set(F.struct("first", "size")).alias("spans"))
 
     def run(batch: pa.RecordBatch):
         rows = []
@@ -169,7 +174,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_batches(
-        docs.select(id_col, text_col).join(spans, id_col),
+        docs.select(id_col, text_col, F.xxhash64(text_col).alias("text_key"))
+        .join(spans, [id_col, "text_key"])
+        .select(id_col, text_col, "spans"),
         run,
         f"{id_col} {kind}, n_sentences long, n_removed long, text string",
     )

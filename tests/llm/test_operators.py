@@ -151,6 +151,21 @@ def test_secrets_and_unseen_pairs(spark, tmp_path):
     assert by_id(secret_ledger.scan_secrets(versions, ledger)) == first
 
 
+def test_secrets_equal_a_plain_search(spark):
+    # Credentials made up for the test.
+    alphabet = ["secret", "Token", "api_key", "=", ": ", '"', " ", "é", "AKIA", "ABCD1234", "ab12cd34", "ef56", "x.y-z", "\n"]
+    texts = ["".join(RNG.choices(alphabet, k=n)) for n in (5, 50, 500, 5_000)] * 2
+    found = by_id(secret_ledger.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        wanted = sorted(
+            (m.start(), rank, rule.kind, m.end())
+            for rank, rule in enumerate(secret_ledger.RULES)
+            for m in re.finditer(rule.pattern, text)
+            if len(m[rule.value_group]) >= rule.min_length
+        )
+        assert [tuple(f) for f in found[i].findings] == [(kind, start, end) for start, _, kind, end in wanted]
+
+
 def test_changed_numbers_and_names_are_found(spark):
     item = "Yesterday Anna bought 12 apples for 30 dollars and gave 12 of them to her oldest brother Tom."
     changed = item.replace("12", "45").replace("30", "99").replace("Anna", "Maria").replace("dollars", "euros")
@@ -224,6 +239,20 @@ def test_later_copies_go_whatever_ends_their_sentences(spark, passage):
     assert {i: r.text for i, r in got.items()} == {2: ""}
 
 
+def test_rows_that_share_an_id_keep_their_own_sentences(spark):
+    copied, own = (" ".join(f"{name}{k}" for k in range(30)) for name in ("copied", "own"))
+    rows = [(1, copied), (2, copied), (2, own), (2, own), (3, own[:60])]
+    got = sentence_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.text) for r in got] == [(2, "")]
+
+
+def test_short_common_remarks_stay(spark):
+    remark = "Thank you all for reading. See you here again next week."
+    rows = [(i, f"Here is text number {i} of mine. {remark}") for i in range(3)] + [(7, remark), (8, remark)]
+    got = by_id(sentence_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert set(got) == {8}
+
+
 def test_passages_inside_endless_sentences_are_found(spark):
     # Text without punctuation, made up for the test.
     shared = [f"shared{k}" for k in range(100)]
@@ -238,11 +267,45 @@ def test_passages_inside_endless_sentences_are_found(spark):
 def test_mix_keeps_every_document_and_the_limit(docs):
     mixed = mixing.mix(docs, max_repeats=2.0)
     assert {r.doc_id for r in mixed.collect()} == set(range(len(TEXTS)))
+
+
+def test_exponent_meets_its_target(spark):
     shares = np.array([0.7, 0.2, 0.1])
-    exponent = mixing.find_exponent(shares, max_repeats=2.0)
-    assert mixing.repeats(shares, exponent) == pytest.approx(2.0)
-    wanted = mixing.find_exponent(shares, target_entropy=1.0)
-    assert mixing.entropy(mixing.weights_at(shares, wanted)) == pytest.approx(1.0)
+    totals = spark.createDataFrame([(int(1000 * x),) for x in shares] + [(0,)], "total long")
+
+    def weights(exponent):
+        return shares**exponent / (shares**exponent).sum()
+
+    passes = weights(mixing.find_exponent(totals, max_repeats=2.0)) / shares
+    assert passes.max() / passes.min() == pytest.approx(2.0)
+    found = weights(mixing.find_exponent(totals, target_entropy=1.0))
+    assert -(found * np.log(found)).sum() == pytest.approx(1.0)
+
+
+def test_every_stretch_of_the_mix_holds_the_sources_by_weight(spark):
+    source = {0: "rare", 1: "some"}
+    rows = [(i, "one two three", source.get(0 if i % 100 == 0 else 1 if i % 10 == 0 else 2)) for i in range(20_000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=3.0)
+    order = [r.source for r in mixed.orderBy("mix_order").select("source").collect()]
+    tenth = len(order) // 10
+    assert order.count("rare") == 600  # 200 documents, three passes
+    for name in ("rare", "some", None):
+        share = order.count(name) / 10
+        for start in range(0, 10 * tenth, tenth):
+            # Five standard deviations of a random order; an even one stays well within.
+            assert abs(order[start : start + tenth].count(name) - share) <= 5 * share**0.5
+
+
+def test_sources_without_tokens_pass_once(spark):
+    rows = [(1, None, "none"), (2, "", "none"), (3, "a b", "some"), (4, "", "some"), (5, "a", None)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=1.0).collect()
+    assert sorted(r.doc_id for r in mixed) == [1, 2, 3, 4, 5] and all(0 <= r.mix_order <= 1 for r in mixed)
+
+
+def test_any_number_of_sources_mixes(spark):
+    rows = spark.range(30_000).selectExpr("id as doc_id", "'a b' as text", "cast(id div 2 as string) as source", "1 as mix_order")
+    mixed = mixing.mix(rows, max_repeats=2.0)
+    assert mixed.count() == mixed.select("doc_id").distinct().count() == 30_000
 
 
 def test_mix_spends_its_budget(spark):
