@@ -22,6 +22,7 @@ from pricelens import schemas
 from pricelens.operators.cleaning import clean_mart, labelled_catalog, labelled_quotes, labelled_sales, quarantined
 from pricelens.operators.marts import pricing_mart, product_metrics
 from pricelens.operators.quality import quality_report
+from pricelens.operators.releases import price_changes
 from pricelens.operators.scoring import recommend_price
 from pricelens.operators.serving import served_table
 from pricelens.session import materialize
@@ -208,6 +209,19 @@ def pricing_refresh(
     return pricing_model_run(spark, layout)
 
 
+def price_release(spark: SparkSession, layout: Layout, relabel_share: float = 0.01) -> DataFrame:
+    """Refresh the mart and the price list, and list which prices moved enough to relabel.
+
+    The new list is compared with the one published before, which stays readable until and after it is
+    replaced; without one every row is new. Returns the saved list of changes read back.
+    """
+    published = optional_scan(spark, layout.recommendations, schemas.RECOMMENDATIONS)
+    if published is None:
+        published = spark.createDataFrame([], schemas.RECOMMENDATIONS)
+    parquet_sink(price_changes(published, pricing_refresh(spark, layout), relabel_share), layout.price_changes)
+    return parquet_scan(spark, layout.price_changes)
+
+
 def load_served_table(
     spark: SparkSession,
     layout: Layout,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens import schemas
 from pricelens.operators import catalog, marts, monitoring, quality, returns, rollups, scoring, serving
+from pricelens.operators import budgets, customers, listings, price_bands, price_levels
 from pricelens.plans import jobs
 from pricelens.session import fresh_dir, materialize
 from pricelens.sources.files import csv_scan, csv_sink
@@ -519,3 +520,33 @@ def price_position_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which prices or quantities are distributed differently from the month before."""
     return monitoring.input_drift_report(read_tables(spark, data_dir))
+
+
+# Prices over time and across products
+
+
+def listing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog ids whose product names share at least 80 % of their words."""
+    return listings.listing_matches(read_source(spark, data_dir, "products"))
+
+
+def robust_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: its usual low, middle and high price over 1, 3 and 12 months, from stored monthly summaries."""
+    summaries = price_bands.monthly_price_summaries(read_source(spark, data_dir, "transaction_lines"))
+    return price_bands.price_bands(materialize(summaries, "price-summaries"))
+
+
+def budgeted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested prices lowered just enough that no category's basket costs more than today."""
+    tables = read_tables(spark, data_dir)
+    return budgets.budgeted_prices(suggested_prices(spark, data_dir), rollups.sales_rollup(tables.transactions))
+
+
+def purchase_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: spells of regular buying and the pauses between them."""
+    return customers.purchase_cycles(read_source(spark, data_dir, "transaction_lines"))
+
+
+def price_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: the dates on which its selling price moved to a new level."""
+    return price_levels.price_change_points(read_source(spark, data_dir, "transaction_lines"))

@@ -20,7 +20,7 @@ NAMED = sorted(n for n in REFERENCE if hasattr(queries, n))
 ORDERED = {"distinct_categories", "distinct_products", "top_demand", "transactions_preview"}
 # Rates come from an iterative solve; compare them to the stated accuracy.
 RATE_QUERIES = {"product_irr", "scenario_irr", "display_irr", "product_irr_true_revenue",
-                "scenario_irr_category_summary", "product_detail_panels", "price_elasticity"}
+                "scenario_irr_category_summary", "product_detail_panels", "price_elasticity", "budgeted_prices"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
