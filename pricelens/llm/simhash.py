@@ -84,7 +84,9 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
             F.col("print"), half.alias("half"), F.explode(F.array(*map(F.lit, ball(reach)))).alias("flips")
         ).select("print", F.col("half").cast("long").bitwiseXOR(F.col("flips").cast("long")).alias("half"))
         table = prints.select(F.col("print").alias("other"), half.cast("long").alias("half"))
-        pairs = probes.join(table, "half").where(
+        # Spark sizes the probes as if no value had been looked up in their place, and would
+        # broadcast them, many times larger, from the driver. Merging keeps them spread out.
+        pairs = probes.join(table.hint("merge"), "half").where(
             (F.col("print") < F.col("other")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= max_bits)
         )
         pairs = pairs.select("print", "other")

@@ -121,6 +121,11 @@ def test_simhash_groups_reach_along_chains(spark):
     assert links == expected
 
 
+def test_looking_up_near_fingerprints_broadcasts_nothing(spark):
+    links = simhash.linked_prints(spark.range(1000).toDF("print"), 2)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_simhash_groups_copies(docs):
     got = by_id(simhash.duplicate_groups(docs))
     assert got[0].fingerprint == "0" * 16 and got[2].component_id == 0
