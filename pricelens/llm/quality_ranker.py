@@ -2,10 +2,11 @@
 
 A labelled good document is preferred to a labelled bad one. The model gives
 each document a utility, linear in its surface features, and is fitted so
-that the sigmoid of a pair's utility difference predicts the preference. The
-cut between kept and rejected documents is a quantile of the utilities: the
-share of bad documents among the labelled ones. Scores are utilities moved so
-that the cut lies at ``CUT`` and squeezed into 0 to 1.
+that the sigmoid of a pair's utility difference predicts the preference. All
+pairs of all labelled documents count. The cut between kept and rejected
+documents is a quantile of the utilities: the share of bad documents among the
+labelled ones. Scores are utilities moved so that the cut lies at ``CUT`` and
+squeezed into 0 to 1.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.batches import map_batches, texts_of
@@ -30,15 +31,13 @@ from pricelens.llm.profile import (
     repeated_lines,
     repeated_words,
 )
+from pricelens.session import materialize
 
 #: Score at which a document counts as good.
 CUT = 0.3
 
-#: Labelled documents used for fitting at most, chosen by a hash of their id.
-MAX_LABELLED = 20_000
-
-#: Preference pairs drawn from the labelled documents.
-PAIRS = 200_000
+#: Utilities are compared in steps of this size, and up to this many steps from zero.
+STEP, REACH = 0.04, 500
 
 
 @dataclass(frozen=True)
@@ -92,28 +91,84 @@ def _features(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_batches(docs.select(id_col, text_col), run, f"id {kind}, features array<double>")
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, steps: int = 400, l2: float = 1e-4, seed: int = 1) -> Ranker:
-    """Fit utilities on pairs of a good and a bad row; without both kinds every row scores above the cut."""
-    width = features.shape[1] if features.size else len(features_of(b""))
-    if not good.any() or good.all():
+def _wrong(better: np.ndarray, worse: np.ndarray) -> np.ndarray:
+    """The model's probability that the worse document is preferred, for all pairs of utilities."""
+    return 1.0 / (1.0 + np.exp(np.clip(better[:, None] - worse[None, :], -30, 30)))
+
+
+def fit_pairs(rows: DataFrame, max_steps: int = 25, l2: float = 1e-4) -> Ranker:
+    """Fit utilities on all pairs of a good and a bad row of ``(features, good)``.
+
+    Newton's method. A document's part in the loss depends on its own utility
+    and on how many documents of the other kind have which utility, so counts
+    and sums per rounded utility stand for all pairs. Without both kinds every
+    row scores above the cut.
+    """
+    width = len(features_of(b""))
+    xs = [F.col("features")[k] for k in range(width)]
+    first = rows.agg(
+        F.count("good"), F.count_if("good"), F.array(*map(F.avg, xs)), F.array(*map(F.stddev_pop, xs))
+    ).first()
+    number, n_good = first[0], first[1]
+    if n_good in (0, number):
         return Ranker(np.zeros(width), np.ones(width), np.zeros(width), -2.0)
-    mean, scale = features.mean(axis=0), features.std(axis=0)
+    mean, scale = np.array(first[2]), np.array(first[3])
     scale = np.where(scale > 1e-9, scale, 1.0)
-    x = (features - mean) / scale
-    rng = np.random.default_rng(seed)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    pairs = min(PAIRS, len(better) * len(worse))
-    difference = x[rng.choice(better, pairs)] - x[rng.choice(worse, pairs)]
+    pairs = float(n_good) * (number - n_good)
+
+    def valued(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        x = (batch.column(0).flatten().to_numpy().reshape(-1, width) - mean) / scale
+        return x, x @ weights
+
+    def steps_of(utility: np.ndarray) -> np.ndarray:
+        return np.clip(np.rint(utility / STEP), -REACH, REACH).astype(np.int64)
+
+    def by_utility(weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Of the good and the bad rows: the utilities found, how many rows have each, and their sums."""
+
+        def run(batch: pa.RecordBatch):
+            x, utility = valued(batch, weights)
+            return [batch.column(1), steps_of(utility), x.tolist()]
+
+        sums = [F.sum(F.col("x")[k]) for k in range(width)]
+        found = map_batches(rows, run, "good boolean, place int, x array<double>").groupBy("good", "place")
+        found = found.agg(F.count("*").alias("n"), F.array(*sums).alias("x")).toPandas()
+        kinds = [found[found["good"] == kind] for kind in (True, False)]
+        return [(k["place"].to_numpy() * STEP, k["n"].to_numpy(dtype=float), np.array(k["x"].tolist())) for k in kinds]
+
+    def spread(weights: np.ndarray, of_good: np.ndarray, of_bad: np.ndarray) -> np.ndarray:
+        """The sum of every row's outer product, times the importance of its kind and utility."""
+
+        def run(batch: pa.RecordBatch):
+            x, utility = valued(batch, weights)
+            at = steps_of(utility) + REACH
+            importance = np.where(batch.column(1).to_numpy(zero_copy_only=False), of_good[at], of_bad[at])
+            return [[((x * importance[:, None]).T @ x).ravel()]]
+
+        parts = map_batches(rows, run, "part array<double>", rows=1 << 16).select(F.posexplode("part"))
+        sums = parts.groupBy("pos").agg(F.sum("col").alias("sum")).toPandas().sort_values("pos")
+        return sums["sum"].to_numpy().reshape(width, width)
+
+    everywhere = np.arange(-REACH, REACH + 1) * STEP
     weights = np.zeros(width)
-    momentum = np.zeros(width)
-    for _ in range(steps):
-        wrong = 1.0 / (1.0 + np.exp(np.clip(difference @ weights, -30, 30)))
-        momentum = 0.9 * momentum + difference.T @ wrong / pairs - l2 * weights
-        weights = weights + 0.1 * momentum
-    utility = x @ weights
-    share = 1.0 - good.mean()
-    low, high = np.quantile(utility, [max(0.0, share - 0.005), min(1.0, share + 0.005)])
-    return Ranker(mean, scale, weights, float((low + high) / 2))
+    for _ in range(max_steps):
+        (at_b, n_b, x_b), (at_w, n_w, x_w) = by_utility(weights)
+        wrong = _wrong(at_b, at_w)
+        unsure = wrong * (1 - wrong)
+        gradient = (x_b.T @ (wrong @ n_w) - x_w.T @ (n_b @ wrong)) / pairs - l2 * weights
+        to_worse, to_better = _wrong(everywhere, at_w), _wrong(at_b, everywhere)
+        importance = (to_worse * (1 - to_worse)) @ n_w, n_b @ (to_better * (1 - to_better))
+        across = x_b.T @ unsure @ x_w
+        curvature = (spread(weights, *importance) - across - across.T) / pairs + l2 * np.eye(width)
+        step = np.linalg.solve(curvature, gradient)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
+            break
+    share = 1.0 - n_good / number
+    around = [max(0.0, share - 0.005), min(1.0, share + 0.005)]
+    utilities = map_batches(rows, lambda batch: [valued(batch, weights)[1]], "utility double")
+    low, high = utilities.agg(F.percentile_approx("utility", around, 100_000)).first()[0]
+    return Ranker(mean, scale, weights, (low + high) / 2)
 
 
 def fit_ranker(
@@ -122,34 +177,20 @@ def fit_ranker(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-    max_labelled: int = MAX_LABELLED,
 ) -> Ranker:
-    """Fit on at most ``max_labelled`` labelled documents, chosen by a hash of their id.
+    """Fit on all labelled documents.
 
-    Labels that are NULL or name no document are ignored.
+    Labels that are NULL or name no document are ignored. Of several labels of
+    one id the worst counts, and of several documents one.
     """
-    chosen = (
+    known = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-        .select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good"))
-        .orderBy(F.xxhash64("id"), "id", "good")
-        .limit(max_labelled)
-        .toPandas()
-        .drop_duplicates("id")
-    )
-    if chosen.empty:
-        return fit_pairs(np.empty((0, 0)), np.empty(0, dtype=bool))
-    # The labels number max_labelled at most, so they may be sent to every task.
-    wanted = docs.sparkSession.createDataFrame(chosen[["id"]])
-    found = (
-        _features(docs.join(F.broadcast(wanted), docs[id_col] == wanted["id"], "left_semi"), id_col, text_col)
-        .toPandas()
-        .drop_duplicates("id")
-        .merge(chosen, on="id")
-        .sort_values("id")
+        .groupBy(F.col(id_col).alias("id"))
+        .agg(F.min(F.col(label_col) == 1).alias("good"))
     )
-    if found.empty:
-        return fit_pairs(np.empty((0, 0)), np.empty(0, dtype=bool))
-    return fit_pairs(np.array(found["features"].tolist()), found["good"].to_numpy(dtype=bool))
+    # Joined after the features are taken, so that no text is moved.
+    found = _features(docs, id_col, text_col).join(known, "id").groupBy("id", "good").agg(F.min("features").alias("features"))
+    return fit_pairs(materialize(found.select("features", "good"), "labelled-features"))
 
 
 def scorer(ranker: Ranker):

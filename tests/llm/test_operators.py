@@ -126,6 +126,11 @@ def test_looking_up_near_fingerprints_broadcasts_nothing(spark):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_steps_towards_components_broadcast_no_links(spark):
+    links = [spark.range(1000).selectExpr("id as node", "id div 2 as other")] * 2
+    assert "Broadcast" not in components._towards_least(*links)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_simhash_groups_copies(docs):
     got = by_id(simhash.duplicate_groups(docs))
     assert got[0].fingerprint == "0" * 16 and got[2].component_id == 0
@@ -347,6 +352,19 @@ def test_ranking_on_held_out_documents(spark):
     assert np.mean([got[i].predicted == 1 - i % 2 for i in range(100, 200)]) > 0.95
 
 
+def test_ranking_is_fitted_on_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    x = rng.random((300, len(quality_ranker.features_of(b""))))
+    good = x[:, 3] + x[:, 7] + 0.5 * rng.normal(size=300) > 0.6
+    rows = spark.createDataFrame([(r.tolist(), bool(g)) for r, g in zip(x, good)], "features array<double>, good boolean")
+    ranker = quality_ranker.fit_pairs(rows.repartition(3), l2=1e-4)
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    pairs = (z[good][:, None] - z[~good][None]).reshape(-1, z.shape[1])
+    slope = pairs.T @ (1 / (1 + np.exp(pairs @ ranker.weights))) / len(pairs) - 1e-4 * ranker.weights
+    assert np.abs(slope).max() < 1e-3 and np.abs(ranker.weights).max() > 0.5
+    assert np.mean(z @ ranker.weights < ranker.cut) == pytest.approx(1 - good.mean(), abs=0.01)
+
+
 def test_empty_tables(spark, none, tokenizer, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     bench = spark.createDataFrame([], "item_id int, text string")
