@@ -13,10 +13,11 @@ def _towards_least(links: DataFrame, onto: DataFrame) -> DataFrame:
 
     ``onto`` holds the directed links ``(node, other)`` to look at. The least
     neighbour comes from an aggregation joined back, not from a window, so a
-    node with very many links is not gathered in one task.
+    node with very many links is not gathered in one task. It is merged, not
+    broadcast: small files can hold more links than the driver can.
     """
     least = onto.groupBy("node").agg(F.min("other").alias("least"))
-    return onto.join(least, "node").withColumn("least", F.least("node", "least"))
+    return onto.join(least.hint("merge"), "node").withColumn("least", F.least("node", "least"))
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
