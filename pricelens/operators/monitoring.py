@@ -77,12 +77,18 @@ def price_elasticity(transactions: DataFrame) -> DataFrame:
     Lines lacking a date, quantity or price are left out, as are months whose
     units or mean price are not above zero. Both slopes need three months; the
     elasticity also needs prices that differ by a hundredth.
+
+    Most products sell a few times a month, so combining lines before the
+    shuffle saves little and takes memory for nearly every line of a file. The
+    lines are dealt by product and month first.
     """
     complete = F.col("transaction_date").isNotNull() & F.col("quantity").isNotNull() & F.col("price").isNotNull()
     month = F.when(complete, F.year("transaction_date") * 12 + F.month("transaction_date"))
     monthly = (
         transactions.where(F.col("product_id").isNotNull())
-        .groupBy("product_id", month.alias("month"))
+        .select("product_id", month.alias("month"), "quantity", "price")
+        .repartition("product_id", "month")
+        .groupBy("product_id", "month")
         .agg(F.sum("quantity").alias("units"), F.avg("price").alias("price"))
     )
     used = F.col("month").isNotNull() & (F.col("units") > 0) & (F.col("price") > 0)

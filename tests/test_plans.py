@@ -39,6 +39,11 @@ def test_sale_lines_are_combined_before_the_shuffle(spark, sf0001):
     assert "partial_sum" in plan and "partial_avg" in plan
 
 
+def test_monthly_demand_takes_no_memory_before_the_shuffle(spark, sf0001):
+    plan = plan_text(queries.price_elasticity(spark, sf0001))
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
+
+
 def test_top_k_per_category_limits_rows_before_the_shuffle(spark, sf0001):
     plan = plan_text(queries.top_demand_by_category(spark, sf0001))
     assert "WindowGroupLimit" in plan
