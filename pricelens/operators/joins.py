@@ -5,6 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Share of the rows from which on a key counts as frequent.
+FREQUENT_SHARE = 0.002
+
+#: Parts that the rows of a frequent key are dealt to.
+PARTS = 32
+
+
+def dealt_in_parts(rows: DataFrame, others: DataFrame, key: str, by: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``part``, so that a join on ``key`` and ``part`` equals one on ``key``.
+
+    The rows of a frequent key, and those without a key, are dealt to ``PARTS``
+    parts by their column ``by``, and ``others`` repeats its rows of that key
+    for each part. So no task gets all rows of one key. Any other key has one part.
+    """
+    keys = rows.where(F.col(key).isNotNull()).select(key).freqItems([key], FREQUENT_SHARE).first()[0] or []
+    frequent = F.coalesce(F.col(key).isin(keys), F.lit(False))
+    dealt = F.when(frequent | F.col(key).isNull(), F.pmod(F.xxhash64(by), F.lit(PARTS))).otherwise(0)
+    every = F.when(frequent, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return rows.withColumn("part", dealt.cast("int")), others.withColumn("part", F.explode(every))
+
 
 def left_join_in_parts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left LEFT JOIN right USING (key)``, written as an inner join plus the

@@ -39,6 +39,11 @@ def test_sale_lines_are_combined_before_the_shuffle(spark, sf0001):
     assert "partial_sum" in plan and "partial_avg" in plan
 
 
+def test_lines_of_frequent_products_are_joined_in_parts(spark, sf0001):
+    plan = plan_text(queries.sales_catalog_join(spark, sf0001))
+    assert re.search(r"Join \[product_id#\d+, part#\d+\]", plan)
+
+
 def test_monthly_demand_takes_no_memory_before_the_shuffle(spark, sf0001):
     plan = plan_text(queries.price_elasticity(spark, sf0001))
     assert "Aggregate" not in plan[plan.rindex("Exchange") :]
