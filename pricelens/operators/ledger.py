@@ -11,15 +11,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 LINE_KEY = ("transaction_id", "product_id", "customer_id", "transaction_date")
 AMOUNTS = ("lines", "void_lines", "corrected_lines", "units", "revenue")
 
+#: The day of sale lines without a date.
+NO_DATE = "none"
 
-def settled_lines(deliveries: DataFrame) -> DataFrame:
-    """One row per sale line: its key and what it adds to each of ``AMOUNTS``."""
-    version = F.struct(F.col("price").isNull(), "price", F.col("quantity").isNull(), "quantity")
-    lines = deliveries.groupBy(*LINE_KEY).agg(F.collect_set(version).alias("versions"))
+#: Shares that the sale lines of one date are dealt to.
+DATE_SHARES = 16
+
+
+def line_versions(deliveries: DataFrame) -> DataFrame:
+    """One row per sale line: its key, its date as text, ``day``, and the different ``versions`` delivered.
+
+    Every delivery moves once, to the task of its date and its share of the
+    transactions, and is sorted once, by day: neither an aggregation nor a
+    write by day has to sort the lines again.
+    """
+    version = F.struct(
+        F.col("price").isNull().alias("no_price"), "price", F.col("quantity").isNull().alias("no_quantity"), "quantity"
+    )
+    dealt = deliveries.withColumns(
+        {
+            "day": F.coalesce(F.col("transaction_date").cast("string"), F.lit(NO_DATE)),
+            "share": F.pmod(F.xxhash64("transaction_id"), F.lit(DATE_SHARES)),
+        }
+    ).repartition("day", "share")
+    line = Window.partitionBy("day", "share", *LINE_KEY).orderBy("price")
+    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        dealt.select("*", F.collect_set(version).over(whole).alias("versions"), F.row_number().over(line).alias("place"))
+        .where("place = 1")
+        .select(*LINE_KEY, "versions", "day")
+    )
+
+
+def settled(lines: DataFrame) -> DataFrame:
+    """What each sale line of ``line_versions`` adds to each of ``AMOUNTS``, with its key."""
     quantities = F.col("versions.quantity")
     void = F.exists(quantities, lambda q: (q != 0) & F.array_contains(quantities, -q))
     counted = lines.select(
@@ -52,4 +82,4 @@ def summed(amounts: DataFrame) -> DataFrame:
 
 def sales_ledger(deliveries: DataFrame) -> DataFrame:
     """Per product: counted, void and corrected lines, true units and revenue."""
-    return summed(settled_lines(deliveries))
+    return summed(settled(line_versions(deliveries)))

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from pricelens import schemas
-from pricelens.operators.ledger import sales_ledger
+from pricelens.operators.ledger import line_versions, sales_ledger
 from pricelens.streaming.ledger import StreamedLedger
 from pricelens.streaming.marts import read_stream
 from tests.compare import assert_same_rows
@@ -52,3 +52,9 @@ def test_retried_batch_counts_once(spark):
     for batch_id, batch in ((0, rows.limit(7)), (1, rows), (1, rows)):
         ledger._settle(batch, batch_id)
     assert_same_rows(ledger.current(spark).collect(), WANTED)
+
+
+def test_deliveries_are_moved_and_sorted_once(spark):
+    rows = spark.createDataFrame(LINES, schemas.TRANSACTIONS)
+    plan = line_versions(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1 and "Aggregate" not in plan
