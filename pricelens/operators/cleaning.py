@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.joins import dealt_in_parts
 from pricelens.operators.rollups import quote_stats, sales_totals
 from pricelens.sources.tables import PricingTables
 
@@ -59,11 +60,17 @@ def labelled_catalog(products: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(rows: DataFrame, catalog: DataFrame, *missing: tuple[str, str]) -> DataFrame:
-    """Distinct rows of a source that refers to the labelled ``catalog``; ``missing`` lists columns that must be present."""
+def _labelled(rows: DataFrame, catalog: DataFrame, row_id: str, *missing: tuple[str, str]) -> DataFrame:
+    """Distinct rows of a source that refers to the labelled ``catalog``; ``missing`` lists columns that must be present.
+
+    Rows are dealt to tasks by product, those of frequent products also by
+    ``row_id``. Equal rows meet there and so do rows and their catalog entry,
+    so a row moves once.
+    """
     known = catalog.where(F.col("reason").isNull()).select("product_id", F.lit(True).alias("known")).distinct()
-    clean = rows.withColumn("product_id", _product_id()).distinct()
-    return clean.join(known, "product_id", "left").select(
+    dealt, known = dealt_in_parts(rows.withColumn("product_id", _product_id()), known, "product_id", row_id)
+    clean = dealt.repartition("product_id", "part").distinct()
+    return clean.join(known, ["product_id", "part"], "left").select(
         *rows.columns,
         _first_reason(
             (F.col("product_id").isNull(), NO_PRODUCT),
@@ -75,12 +82,12 @@ def _labelled(rows: DataFrame, catalog: DataFrame, *missing: tuple[str, str]) ->
 
 def labelled_sales(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct sale lines with a reason."""
-    return _labelled(transactions, catalog, ("quantity", NO_QUANTITY), ("price", NO_PRICE))
+    return _labelled(transactions, catalog, "transaction_id", ("quantity", NO_QUANTITY), ("price", NO_PRICE))
 
 
 def labelled_quotes(competitors: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct competitor quotes with a reason."""
-    return _labelled(competitors, catalog, ("price", NO_PRICE))
+    return _labelled(competitors, catalog, "competitor_id", ("price", NO_PRICE))
 
 
 def quarantined(labelled: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pricelens import schemas
 from pricelens.operators import cleaning
 from pricelens.plans import jobs
-from pricelens.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
+from pricelens.session import materialize
+from pricelens.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink, parquet_sink_usable
 from pricelens.sources.layout import Layout
 
 DAY = dt.date(2026, 3, 1)
@@ -100,3 +101,17 @@ def test_scoring_reads_stored_metrics(spark, layout, run, monkeypatch):
     monkeypatch.setattr(jobs, "recommend_price", lambda frame: plans.extend(frame.inputFiles()) or scored(frame))
     run(spark, layout)
     assert plans and not [f for f in plans if "transaction_lines" in f]
+
+
+def test_sources_are_stored_once(spark, layout, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, name: stored.append(df.columns) or materialize(df, name))
+    jobs.clean_mart_build(spark, layout)
+    assert not [c for c in stored if "transaction_id" in c or "competitor_id" in c]
+
+
+def test_source_without_usable_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="pricelens-test-"), "table")
+    rows = spark.createDataFrame([(1, "no price"), (2, "no price")], "id long, reason string")
+    assert sorted(map(tuple, parquet_sink_usable(rows, path).collect())) == [(1, "no price"), (2, "no price")]
+    assert (parquet_scan(spark, path).count(), parquet_scan(spark, path).columns) == (0, ["id"])
