@@ -37,58 +37,68 @@ def _triples(words: Column) -> Column:
 
 
 def _meeting_places(sets: DataFrame, percent: int) -> DataFrame:
-    """``(small, large, need, place, n, words)``: where a set of ``n`` words can meet its matches.
+    """``(small, large, need, place, n, ranked, ids)``: where a set of ``n`` words can meet its matches.
 
-    ``small`` and ``large`` are the two sizes of a pair and ``need`` the words it must share. Any
-    matching pair of different sets has at least one place in common.
+    ``small`` and ``large`` are the two sizes of a pair and ``need`` the words it must share; ``ranked``
+    holds the set's words, rarest first. Any matching pair of different sets has at least one place in common.
     """
     n, m = F.col("n"), F.col("m")
     sized = sets.withColumn("n", F.size("words"))
     reach = F.sequence(F.ceil(n * percent / 100).cast("int"), F.floor(n * 100 / percent).cast("int"))
-    paired = (
+    # A word travels with the number of its set, not with the whole set: sets can be long.
+    spread = (
         sized.withColumn("m", F.explode(reach))
         .join(sized.select(n.alias("m")).distinct(), "m", "left_semi")
         .select(
-            "words", "n", F.least(n, m).alias("small"), F.greatest(n, m).alias("large"),
+            "set", "n", "words", F.least(n, m).alias("small"), F.greatest(n, m).alias("large"),
             F.ceil((n + m) * percent / (100 + percent)).cast("int").alias("need"),
         )
         .where("need < large")  # otherwise only equal sets match
+        .select("set", "n", "small", "large", "need", F.explode("words").alias("word"))
     )
-    spread = paired.withColumn("word", F.explode("words"))
-    uses = spread.groupBy("small", "large", "word").agg(F.count(F.lit(1)).alias("uses"))
-    by_rarity = spread.join(uses, ["small", "large", "word"]).groupBy("words", "n", "small", "large", "need").agg(
-        F.array_sort(F.collect_list(F.struct("uses", "word"))).alias("ranked")
-    )
-    # Of the n words at most n - need are missing in the other set.
-    in_threes = (F.col("need") >= 3) & (F.col("large") <= MAX_WORDS_FOR_TRIPLES)
-    rare = F.slice("ranked.word", F.lit(1), F.col("n") - F.col("need") + F.when(in_threes, 3).otherwise(1))
-    return (
-        by_rarity.withColumn("rare", rare)
-        .withColumn(
-            "place",
-            F.explode(F.when(in_threes, _triples(F.col("rare"))).otherwise(F.transform("rare", lambda w: F.xxhash64(w)))),
-        )
-        .select("small", "large", "need", "place", "n", "words")
+    uses = materialize(spread.groupBy("small", "large", "word").agg(F.count(F.lit(1)).alias("uses")), "word-uses")
+    by_rarity = (
+        spread.join(uses, ["small", "large", "word"])
+        .groupBy("set", "n", "small", "large", "need")
+        .agg(F.array_sort(F.collect_list(F.struct("uses", "word")))["word"].alias("ranked"))
+        .join(sets.select("set", "ids"), "set")
     )
+    rare = _rare(F.col("ranked"), F.col("n"))
+    places = F.when(_in_threes(), _triples(rare)).otherwise(F.transform(rare, lambda w: F.xxhash64(w)))
+    return by_rarity.select("small", "large", "need", F.explode(places).alias("place"), "n", "ranked", "ids")
 
 
-def similar_word_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
-    """``(words_a, words_b, similarity)`` of the pairs of different ``words`` that share ``percent`` of their words.
+def _in_threes() -> Column:
+    return (F.col("need") >= 3) & (F.col("large") <= MAX_WORDS_FOR_TRIPLES)
 
-    ``sets`` holds each sorted array of words once. A pair is returned once, in either order.
+
+def _rare(ranked: Column, n: Column) -> Column:
+    """The rarest words of a set of ``n``, of which a match has three, or one, among its own rarest.
+
+    Of the ``n`` words at most ``n - need`` are missing in the other set.
+    """
+    return F.slice(ranked, F.lit(1), n - F.col("need") + F.when(_in_threes(), 3).otherwise(1))
+
+
+def similar_names(sets: DataFrame, percent: int = 80) -> DataFrame:
+    """``(ids_a, ids_b, similarity)`` of the pairs of different ``words`` that share ``percent`` of their words.
+
+    ``sets`` holds each sorted array of words once, with a number ``set`` and the ``ids`` listed under it.
+    A pair is returned once, in either order.
     """
     places = materialize(_meeting_places(sets, percent), "listing-places")
     key = ["small", "large", "need", "place"]
-    a = places.where("n = small").select(*key, F.col("words").alias("words_a"))
-    b = places.where("n = large").select(*key, F.col("words").alias("words_b"))
-    shared = F.size(F.array_intersect("words_a", "words_b"))
+    a = places.where("n = small").select(*key, F.col("ranked").alias("a"), F.col("ids").alias("ids_a"))
+    b = places.where("n = large").select(*key, F.col("ranked").alias("b"), F.col("ids").alias("ids_b"))
+    # Pairs can share several places and count at the first: both rank their words in one order.
+    common = F.array_intersect(_rare(F.col("a"), F.col("small")), _rare(F.col("b"), F.col("large")))
+    first = F.when(_in_threes(), F.xxhash64(*(F.get(common, F.lit(k)) for k in range(3)))).otherwise(F.xxhash64(F.get(common, F.lit(0))))
     return (
         a.join(b, key)
-        .where((F.col("small") < F.col("large")) | (F.col("words_a") < F.col("words_b")))
-        .withColumn("shared", shared)
-        .where("shared >= need")
-        .select("words_a", "words_b", (F.col("shared") / (F.col("small") + F.col("large") - F.col("shared"))).alias("similarity"))
-        .distinct()
+        .where((F.col("small") < F.col("large")) | (F.col("a") < F.col("b")))
+        .withColumn("shared", F.size(F.array_intersect("a", "b")))
+        .where((F.col("shared") >= F.col("need")) & (F.col("place") == first))
+        .select("ids_a", "ids_b", (F.col("shared") / (F.col("small") + F.col("large") - F.col("shared"))).alias("similarity"))
     )
 
 
@@ -99,12 +109,19 @@ def listing_matches(products: DataFrame, percent: int = 80) -> DataFrame:
     """
     listed = products.select("product_id", name_words(F.col("product_name")).alias("words"))
     named = materialize(listed.where("size(words) > 0 and product_id is not null").distinct(), "listing-words")
-    a = named.select(F.col("product_id").alias("id_a"), F.col("words").alias("words_a"))
-    b = named.select(F.col("product_id").alias("id_b"), F.col("words").alias("words_b"))
-    equal = a.join(b, F.col("words_a") == F.col("words_b")).where("id_a < id_b").select("id_a", "id_b", F.lit(1.0).alias("similarity"))
-    similar = similar_word_sets(named.select("words").distinct(), percent).join(a, "words_a").join(b, "words_b")
-    return (
-        equal.unionByName(similar.where("id_a != id_b").select("id_a", "id_b", "similarity"))
-        .groupBy(F.least("id_a", "id_b").alias("product_a"), F.greatest("id_a", "id_b").alias("product_b"))
-        .agg(F.max("similarity").alias("similarity"))
+    a = named.select(F.col("product_id").alias("id_a"), "words")
+    b = named.select(F.col("product_id").alias("id_b"), "words")
+    equal = a.join(b, "words").where("id_a < id_b").select("id_a", "id_b", F.lit(1.0).alias("similarity"))
+    sets = named.groupBy("words").agg(F.collect_list("product_id").alias("ids"))
+    sets = materialize(sets.withColumn("set", F.monotonically_increasing_id()), "word-sets")
+    similar = (
+        similar_names(sets, percent)
+        .select(F.explode("ids_a").alias("id_a"), "ids_b", "similarity")
+        .select("id_a", F.explode("ids_b").alias("id_b"), "similarity")
+        .where("id_a != id_b")
+    )
+    pairs = equal.unionByName(similar).select(
+        F.least("id_a", "id_b").alias("product_a"), F.greatest("id_a", "id_b").alias("product_b"), "similarity"
     )
+    # Few pairs repeat, so they are dealt first: combining them before would only fill memory.
+    return pairs.repartition("product_a", "product_b").groupBy("product_a", "product_b").agg(F.max("similarity").alias("similarity"))

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from pricelens import schemas
-from pricelens.operators import marts
+from pricelens.operators import listings, marts
 from pricelens.operators.budgets import budgeted_prices
 from pricelens.operators.listings import listing_matches
 from pricelens.operators.releases import price_changes
@@ -51,6 +51,13 @@ def test_matches_equal_all_pairs(spark, percent):
     assert_same_rows(found.collect(), wanted)
 
 
+def test_words_travel_without_their_names(spark):
+    names = [(0, ["a", "b", "c", "d"], ["P1"]), (1, ["a", "b", "c", "d", "e"], ["P2"])]
+    places = listings._meeting_places(spark.createDataFrame(names, "set long, words array<string>, ids array<string>"), 80)
+    moves = [line for line in places._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert moves and not [line for line in moves if "words#" in line]
+
+
 def test_no_listings_no_matches(spark):
     assert listing_matches(catalog(spark, [])).collect() == []
 
