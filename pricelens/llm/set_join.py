@@ -5,15 +5,16 @@ the Jaccard similarity of their sets reaches a threshold. Documents with equal
 sets form one class, and the join runs on classes.
 
 Every class has a sketch: its least shingle under each of many hash functions.
-The join grows several independent trees. A node chooses one or two of these
+The join grows several independent trees. A tree starts with the nodes that
+three of these functions part the classes into; similar classes often share
+one, most others are alone in theirs and go no further. Every member of a node
+is first paired with its leader, and confirming one such pair for each class
+ties large groups of copies together in a linear number of comparisons. Then
+the members outside a node's largest group are compared with all others, if
+they are few. If they are many, the node branches: it chooses further
 functions by its own path, and every class in it moves on to the node of its
-least shingle under each. Similar classes mostly move together, others part
-quickly. All classes of a node are first compared with one of them, its
-leader, which ties large groups of copies together in a linear number of
-comparisons. Then the members outside a node's largest group are compared with
-all others, if they are few; if they are many, the node branches again. At the
-last level every node is compared, so none is left out. The number of trees
-follows from the wanted recall.
+least shingle under each. After the last branching every node is compared, so
+none is left out. The number of trees follows from the wanted recall.
 
 Sketches only choose what to compare: every link is confirmed on full sets.
 
@@ -24,7 +25,6 @@ Rows without an id are grouped like others, but do not name their group.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,11 +47,14 @@ MAX_DIFFERENT = 33
 #: Members outside a node's largest group up to which they are compared with all others.
 SMALL_NODE = 64
 
-#: Levels of a tree at most.
-MAX_LEVELS = 8
+#: Hash functions that the roots of a tree choose together. Few classes without a similar one share all of them.
+ROOT_FUNCTIONS = 3
 
-#: Levels that the number of trees allows for; most pairs meet at the first.
-_TYPICAL_LEVELS = 3
+#: Times that a large node branches at most.
+MAX_BRANCHINGS = 5
+
+#: Keys up to which every executor gets all of them, so that the texts they choose from need not be moved.
+HELD_KEYS = 2_000_000
 
 #: Shingles put into a sketch at once; bounds memory for very long texts.
 _BLOCK = 4096
@@ -83,61 +86,67 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sketched(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Per row: size and key of its set, a key of its text, and its sketch as tokens and as bits."""
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * _MIX
+    return x ^ (x >> np.uint64(29))
+
+
+def _roots(tokens: np.ndarray, trees: int) -> np.ndarray:
+    """The first node of every sketch in each of the trees."""
+    functions = np.arange(trees * ROOT_FUNCTIONS).reshape(trees, ROOT_FUNCTIONS) % SKETCH
+    nodes = np.broadcast_to(_mixed(np.arange(1, trees + 1, dtype=np.uint64)), (len(tokens), trees))
+    for function in functions.T:
+        nodes = _mixed(nodes ^ _mixed(tokens[:, function].astype(np.uint64) + np.uint64(1)))
+    return nodes
+
+
+def _sketched(docs: DataFrame, shingle_words: int, trees: int, id_col: str, text_col: str) -> DataFrame:
+    """Per row: size and key of its set, a key of its text, its sketch as tokens and as bits, and its first nodes."""
 
     def run(batch: pa.RecordBatch):
         sets = shingle_sets(texts_of(batch.column(2)), shingle_words)
-        sketches = np.array([sketch(s) for s in sets]).reshape(-1, SKETCH)
+        sketches = np.array([sketch(s) for s in sets], dtype=np.uint64).reshape(-1, SKETCH)
         bits = np.packbits((sketches >> np.uint64(32)).astype(np.uint8) & 1, axis=1).view("<i8")
+        tokens = sketches.astype("<u4")
         return [
             batch.column(0), batch.column(1), [len(s) for s in sets], [xxh3_128_digest(s.tobytes()) for s in sets],
-            [s.astype("<u4").tobytes() for s in sketches], *bits.T,
+            [t.tobytes() for t in tokens], *bits.T, list(_roots(tokens, trees).view(np.int64)),
         ]
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(id_col, F.xxhash64(text_col).alias("text_key"), text_col)
-    schema = f"{id_col} {kind}, text_key long, n_shingles long, set_id binary, tokens binary, bits_a long, bits_b long"
+    schema = (
+        f"{id_col} {kind}, text_key long, n_shingles long, set_id binary, tokens binary, bits_a long, bits_b long, "
+        "nodes array<long>"
+    )
     return map_batches(rows, run, schema)
 
 
 def trees_for(similarity: float, recall: float) -> int:
     """Trees after which a pair of the given similarity has met with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**_TYPICAL_LEVELS))
+    together = similarity**ROOT_FUNCTIONS
+    return math.ceil(math.log(1 - recall) / math.log(1 - together)) if together < 1 else 1
 
 
-def _branch(members: DataFrame, similarity: float, roots: int = 0) -> DataFrame:
-    """``(node, set_id)`` of the next level, from rows of ``set_id``, ``tokens`` and ``node``.
+def _branch(members: DataFrame, similarity: float) -> DataFrame:
+    """``(node, item)`` of the next level, from rows of ``item``, ``tokens`` and ``node``.
 
-    With ``roots``, every row stands at the root of that many trees instead.
-    A node chooses ``1 / similarity`` functions on average, so that a pair just
-    as similar stays together in one child on average, however deep the tree.
+    A node chooses so many functions that a pair just as similar stays together
+    in more than one child on average: few pairs are parted, however deep the tree.
     """
-
-    def mixed(x: np.ndarray) -> np.ndarray:
-        x = (x ^ (x >> np.uint64(32))) * _MIX
-        return x ^ (x >> np.uint64(29))
+    functions = math.ceil(1.5 / similarity)
 
     def run(batch: pa.RecordBatch):
-        size = batch.num_rows
-        tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype="<u4").reshape(size, SKETCH)
-        if roots:
-            row, node = np.repeat(np.arange(size), roots), np.tile(mixed(np.arange(1, roots + 1, dtype=np.uint64)), size)
-        else:
-            row, node = np.arange(size), batch.column(2).to_numpy().view(np.uint64)
-        choice = mixed(node)
-        second = (choice >> np.uint64(40)) / float(1 << 24) < 1 / similarity - 1
-        rows, children = [], []
-        for shift, chosen in ((0, slice(None)), (8, second)):
-            function = (choice[chosen] >> np.uint64(shift)) % np.uint64(SKETCH)
-            token = tokens[row[chosen], function.astype(np.int64)].astype(np.uint64)
-            children.append(mixed(mixed(node[chosen] + function + np.uint64(1)) ^ token))
-            rows.append(row[chosen])
-        at = np.concatenate(rows)
-        return [np.concatenate(children).view(np.int64), batch.column(0).take(pa.array(at))]
-
-    columns = ["set_id", "tokens"] if roots else ["set_id", "tokens", "node"]
-    return map_batches(members.select(*columns), run, "node long, set_id binary").distinct()
+        tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype="<u4").reshape(batch.num_rows, SKETCH)
+        choice, children = _mixed(batch.column(2).to_numpy().view(np.uint64)), []
+        for k in range(functions):
+            # An odd step never comes back to a function chosen before.
+            function = (choice + np.uint64(k) * ((choice >> np.uint64(8)) | np.uint64(1))) % np.uint64(SKETCH)
+            token = tokens[np.arange(len(tokens)), function.astype(np.int64)].astype(np.uint64)
+            children.append(_mixed(_mixed(choice + function + np.uint64(1)) ^ token))
+        return [np.concatenate(children).view(np.int64), pa.concat_arrays([batch.column(0)] * functions)]
+
+    return map_batches(members.select("item", "tokens", "node"), run, "node long, item long")
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
@@ -148,76 +157,100 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return (different <= MAX_DIFFERENT) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
 
 
+def _held(keys: DataFrame) -> DataFrame:
+    """``keys``, a stored table, marked for sending to every executor unless there are too many."""
+    return F.broadcast(keys) if keys.count() <= HELD_KEYS else keys
+
+
 class _Join:
-    """The join's state: classes, confirmed links, and the groups they form so far."""
+    """The join's state: classes, numbered as items, and the groups that confirmed links form so far."""
 
     def __init__(self, docs: DataFrame, classes: DataFrame, text_col: str, shingle_words: int, percent: int):
         self.texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
         self.classes, self.shingle_words, self.percent = classes, shingle_words, percent
-        self.links: list[DataFrame] = []
-        self.groups = classes.select("set_id", F.col("set_id").alias("group"))
+        #: ``(item, group)`` of the linked classes. Any other is a group of its own.
+        self.groups = classes.where("false").select("item", F.col("item").alias("group"))
+        #: The pairs ``(a, b)`` whose sets have been compared.
+        self.compared = classes.where("false").select(F.col("item").alias("a"), F.col("item").alias("b"))
+
+    def grouped(self, rows: DataFrame, item: str = "item", group: str = "group") -> DataFrame:
+        """``rows`` with the group of the class in column ``item``."""
+        return rows.join(self.groups.toDF(item, group), item, "left").withColumn(group, F.coalesce(group, item))
+
+    def described(self, rows: DataFrame, item: str, name: str) -> DataFrame:
+        """``rows`` with size and bits of the class in column ``item``."""
+        known = self.classes.select("item", F.struct("n_shingles", "bits_a", "bits_b"))
+        return rows.join(known.toDF(item, name), item)
+
+    def _texts(self, wanted: DataFrame) -> DataFrame:
+        """``(item, text)``: one text of each class in ``wanted``."""
+        keys = materialize(self.classes.join(wanted, "item", "left_semi").select("item", "text_key"), "text-keys")
+        return self.texts.join(_held(keys), "text_key").groupBy("item").agg(F.min("text").alias("text"))
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
-        """``(set_id, shingles)`` of the classes in ``wanted``, from one text of each."""
-        keys = self.classes.join(wanted, "set_id", "left_semi").select("text_key").distinct()
+        """``(item, shingles)`` of the classes in ``wanted``."""
         shingle_words = self.shingle_words
-        texts = self.texts.join(keys, "text_key", "left_semi").groupBy("text_key").agg(F.min("text").alias("text"))
 
         def run(batch: pa.RecordBatch):
-            sets = shingle_sets(texts_of(batch.column(0)), shingle_words)
-            return [[xxh3_128_digest(s.tobytes()) for s in sets], [s.view(np.int64) for s in sets]]
+            return [batch.column(0), [s.view(np.int64) for s in shingle_sets(texts_of(batch.column(1)), shingle_words)]]
+
+        return map_batches(self._texts(wanted), run, "item long, shingles array<long>")
 
-        return map_batches(texts.select("text"), run, "set_id binary, shingles array<long>")
+    def narrow(self, items: DataFrame, sketches: DataFrame) -> None:
+        """Go on with the classes in ``items`` alone, so that later steps do not move all texts and sketches again."""
+        classes = materialize(self.classes.drop("nodes").join(items, "item", "left_semi"), "classes")
+        chosen = sketches.join(_held(classes.select("item", "set_id")), "set_id")
+        tokens = chosen.groupBy("item").agg(F.min("tokens").alias("tokens"))
+        self.texts = materialize(self._texts(items).withColumnRenamed("item", "text_key"), "texts")
+        self.classes = materialize(classes.withColumn("text_key", F.col("item")).join(tokens, "item"), "classes")
 
     def confirm(self, pairs: DataFrame) -> None:
-        """Link the pairs ``(a, b)`` whose full sets are similar enough, and join their groups."""
-        pairs = materialize(pairs.distinct(), "pairs")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        sets = materialize(self._sets(ends), "sets")
-        both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+        """Join the groups of the pairs ``(a, b)``, ``a`` the lesser, whose full sets are similar enough."""
+        pairs = materialize(pairs.join(self.compared, ["a", "b"], "left_anti"), "pairs")
+        if pairs.isEmpty():
+            return
+        self.compared = self.compared.unionByName(pairs)
+        sets = materialize(self._sets(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()), "sets")
+        both = pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
         shared = F.size(F.array_intersect("of_a", "of_b"))
         union = F.size("of_a") + F.size("of_b") - shared
         found = materialize(both.where(100 * shared >= self.percent * union).select("a", "b"), "similar")
-        if found.isEmpty():
-            return
-        self.links.append(found)
-        grouped = connected_components(reduce(DataFrame.unionByName, self.links), "a", "b").toDF("set_id", "found")
-        self.groups = materialize(
-            self.classes.select("set_id").join(grouped, "set_id", "left")
-            .select("set_id", F.coalesce("found", "set_id").alias("group")),
-            "groups",
-        )
+        if not found.isEmpty():
+            links = found.unionByName(self.groups.toDF("a", "b"))
+            self.groups = materialize(connected_components(links, "a", "b").toDF("item", "group"), "groups")
 
 
-def _grow(join: _Join, similarity: float, recall: float) -> None:
+def _grow(join: _Join, sketches: DataFrame, similarity: float) -> None:
     """Grow all trees level by level and confirm the pairs that meet."""
-    sketch_columns = ["set_id", "n_shingles", "bits_a", "bits_b"]
-    classes = join.classes.select(*sketch_columns)
-    level = _branch(join.classes, similarity, roots=trees_for(similarity, recall))
-    for depth in range(1, MAX_LEVELS + 1):
-        known = classes.join(join.groups, "set_id").select("set_id", F.struct(*sketch_columns, "group").alias("x"))
-        members = materialize(level.join(known, "set_id").select("node", "x"), "members")
-        nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("x").alias("leader")).where("size > 1")
-        members = materialize(members.join(nodes, "node"), "members")
-        led = members.where((F.col("x.group") != F.col("leader.group")) & _alike("x", "leader", join.percent))
-        join.confirm(led.select(F.col("leader.set_id").alias("a"), F.col("x.set_id").alias("b")))
-
-        rows = members.select("node", "x", F.col("x.set_id").alias("set_id")).join(join.groups, "set_id")
+    level = join.classes.select(F.explode("nodes").alias("node"), "item")
+    for branching in range(MAX_BRANCHINGS + 1):
+        # Most nodes hold one class, which ends there.
+        nodes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("leader")).where("size > 1")
+        members = materialize(level.join(nodes.drop("size"), "node"), "members")
+        led = members.where("item != leader").select(F.col("leader").alias("a"), F.col("item").alias("b")).distinct()
+        led = join.grouped(join.grouped(led, "a", "group_a"), "b", "group_b").where("group_a != group_b")
+        led = join.described(join.described(led, "a", "x"), "b", "y").where(_alike("x", "y", join.percent))
+        # Copies of one text meet under few leaders, so one link ties most of them together.
+        join.confirm(led.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+
+        rows = materialize(join.grouped(members.select("node", "item")), "rows")
         sizes = rows.groupBy("node", "group").agg(F.count("*").alias("size")).groupBy("node").agg(
             F.max_by("group", "size").alias("main"), (F.sum("size") - F.max("size")).alias("outside")
         )
-        rows = materialize(rows.join(sizes.where("outside > 0"), "node"), "open-nodes")
+        rows = materialize(join.described(rows.join(sizes.where("outside > 0"), "node"), "item", "x"), "open-nodes")
 
-        few = F.lit(True) if depth == MAX_LEVELS else F.col("outside") <= SMALL_NODE
-        outsiders = rows.where(few & (F.col("group") != F.col("main"))).select("node", "x", "group")
-        others = rows.where(few).select("node", F.col("x").alias("y"), F.col("group").alias("other"))
+        few = F.lit(True) if branching == MAX_BRANCHINGS else F.col("outside") <= SMALL_NODE
+        outsiders = rows.where(few & (F.col("group") != F.col("main"))).select("node", "item", "x", "group")
+        others = rows.where(few).select("node", F.col("item").alias("with"), F.col("x").alias("y"), F.col("group").alias("other"))
         met = outsiders.join(others, "node").where((F.col("group") != F.col("other")) & _alike("x", "y", join.percent))
-        join.confirm(met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
+        join.confirm(met.select(F.least("item", "with").alias("a"), F.greatest("item", "with").alias("b")).distinct())
 
-        large = rows.where(~few).select("node", "set_id")
+        large = materialize(rows.where(~few).select("node", "item"), "large-nodes")
         if large.isEmpty():
             return
-        level = _branch(large.join(join.classes.select("set_id", "tokens"), "set_id"), similarity)
+        if branching == 0:
+            join.narrow(large, sketches)
+        level = materialize(_branch(large.join(join.classes.select("item", "tokens"), "item"), similarity), "level")
 
 
 def similar_documents(
@@ -233,19 +266,20 @@ def similar_documents(
     ``component_id`` is the smallest id that links of at least ``percent``
     similarity lead to, the row's own included; ``kept`` marks the rows with that id.
     """
-    rows = materialize(_sketched(docs, shingle_words, id_col, text_col), "sketches")
+    similarity = percent / 100
+    rows = materialize(_sketched(docs, shingle_words, trees_for(similarity, recall), id_col, text_col), "sketches")
     worded = rows.where("n_shingles > 0")
-    classes = materialize(
-        worded.groupBy("set_id", "n_shingles", "tokens", "bits_a", "bits_b").agg(
-            F.min(id_col).alias("first"), F.min("text_key").alias("text_key")
-        ),
-        "classes",
+    classes = worded.groupBy("set_id", "n_shingles", "bits_a", "bits_b").agg(
+        F.min(id_col).alias("first"), F.min("text_key").alias("text_key"), F.first("nodes").alias("nodes")
     )
+    classes = materialize(classes.withColumn("item", F.monotonically_increasing_id()), "classes")
     join = _Join(docs, classes, text_col, shingle_words, percent)
-    _grow(join, percent / 100, recall)
-    named = classes.select("set_id", "first").join(join.groups, "set_id")
+    _grow(join, worded.select("set_id", "tokens"), similarity)
+    named = join.grouped(classes.select("item", "set_id", "first"))
     least = named.groupBy("group").agg(F.min("first").alias("component_id"))
-    found = worded.join(named.join(least, "group").select("set_id", "component_id"), "set_id")
+    found = worded.select(id_col, "n_shingles", "set_id").join(
+        named.join(least, "group").select("set_id", "component_id"), "set_id"
+    )
     alone = rows.where("n_shingles = 0").withColumn("component_id", F.col(id_col))
     columns = [id_col, "n_shingles", "component_id"]
     return found.select(columns).unionByName(alone.select(columns)).withColumn(

@@ -62,3 +62,31 @@ def test_repeated_and_missing_ids(spark):
 
 def test_no_documents(spark):
     assert set_join.similar_documents(spark.createDataFrame([], "doc_id string, text string")).count() == 0
+
+
+def test_texts_and_failed_pairs_are_handled_once(spark, monkeypatch):
+    """However deep the trees grow, no pair is compared twice and all texts are read a fixed number of times."""
+    monkeypatch.setattr(set_join, "SMALL_NODE", 1)
+    pairs, reads, store, texts_of_classes = [], [], set_join.materialize, set_join._Join._texts
+
+    def stored(df, name):
+        table = store(df, name)
+        if name == "pairs":
+            pairs.extend(map(tuple, table.collect()))
+        return table
+
+    def texts(join, wanted):
+        reads.append(any("documents-" in f for f in join.texts.inputFiles()))
+        return texts_of_classes(join, wanted)
+
+    monkeypatch.setattr(set_join, "materialize", stored)
+    monkeypatch.setattr(set_join._Join, "_texts", texts)
+    rng = random.Random(5)
+    # Texts that share most of a passage, but too little to be linked.
+    passage = [f"w{k}" for k in range(90)]
+    rows = [(i, " ".join([*passage, *(f"x{rng.randrange(10**6)}" for _ in range(40))])) for i in range(12)]
+    docs = store(spark.createDataFrame(rows, "doc_id long, text string"), "documents")
+    got = set_join.similar_documents(docs).collect()
+    assert all(r.kept for r in got)
+    assert pairs and len(pairs) == len(set(pairs))
+    assert len(reads) > 3 >= sum(reads)
